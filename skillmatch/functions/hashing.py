@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import config
+from .shipping import ship_package
 
 MERSENNE_PRIME = (1 << 31) - 1
 
@@ -65,6 +66,7 @@ def slot_set(tokens, num_features: int = config.NUM_FEATURES) -> list[int]:
 
 def feature_slots(tokens: Column, num_features: int = config.NUM_FEATURES) -> Column:
     """Distinct feature slots of each row's tokens, ascending, as ``array<int>``."""
+    ship_package()
 
     @F.pandas_udf("array<int>")
     def slots(batch: pd.Series) -> pd.Series:
@@ -106,8 +108,9 @@ def minhash_signature(tokens: Column, num_tables: int = config.NUM_HASH_TABLES,
 def minhash_of_values(values: Column, num_tables: int = config.NUM_HASH_TABLES,
                       seed: int = config.MINHASH_SEED) -> Column:
     """Min-hash signature of an array of non-negative integer values below p."""
-    per_table = []
-    for a, b in minhash_coefficients(num_tables, seed):
-        hashed = F.transform(values, lambda x, a=a, b=b: F.pmod(x.cast("long") * F.lit(a) + F.lit(b), F.lit(MERSENNE_PRIME)))
-        per_table.append(F.array_min(hashed))
+    def table_hash(a: int, b: int):
+        return lambda x: F.pmod(x.cast("long") * F.lit(a) + F.lit(b), F.lit(MERSENNE_PRIME))
+
+    per_table = [F.array_min(F.transform(values, table_hash(a, b)))
+                 for a, b in minhash_coefficients(num_tables, seed)]
     return F.when(F.size(values) > 0, F.array(*per_table))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.shipping import ship_package
 from ..functions.text import CONTROL_AND_SPACE
 
 OK = "ok"
@@ -94,6 +95,7 @@ def extract_text(files: DataFrame, decoders: Mapping[str, Callable[[bytes], str]
     status: ok, too_large (over ``max_bytes``), unsupported, no_decoder or error; text is
     '' unless ok. Line ends become LF and the text is stripped.
     """
+    ship_package()
     all_decoders = {"docx": docx_text}
     all_decoders.update(decoders or {})
     python_formats = sorted(all_decoders)
