@@ -15,3 +15,18 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table of the folder, with the schema stored in its Parquet files."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, path: str, schema, **options: str) -> DataFrame:
+    """A Parquet table as a file stream; a single-file table is watched through its folder."""
+    reader = spark.readStream.schema(schema).options(**options)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, name = os.path.split(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)
