@@ -77,3 +77,8 @@ def clean_items(c: Column) -> Column:
     """Strip each list item and drop items that end up empty (or are null); null lists become []."""
     items = F.coalesce(c, F.array().cast("array<string>"))
     return F.filter(F.transform(items, strip), lambda x: x.isNotNull() & (F.length(x) > 0))
+
+
+def empty_list() -> Column:
+    """An empty ``array<string>``."""
+    return F.array().cast("array<string>")

@@ -128,12 +128,15 @@ def high_water_mark(typed: DataFrame, previous: int = 0) -> DataFrame:
     )
 
 
-def encode_messages(typed: DataFrame, drop_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Topic messages: key is the id as text, value the row as a JSON object (nulls left out)."""
+def encode_messages(typed: DataFrame, drop_columns: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Topic messages: key is the id as text, value the row as a JSON object (nulls left out).
+
+    ``drop_columns`` are left out of the value; ``keep`` columns are passed through.
+    """
     fields = [c for c in PROFILE_FIELDS if c not in drop_columns]
     value = F.to_json(F.struct(*[F.col(c) for c in fields]), {"dateFormat": "yyyy-MM-dd"})
     return typed.select(
-        F.col("id"),
+        F.col("id"), *keep,
         F.col("id").cast("string").cast("binary").alias("key"),
         value.cast("binary").alias("value"),
     )

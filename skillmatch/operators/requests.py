@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_items, parse_decimal, parse_int32, split_list, strip
+from ..functions.text import clean_items, empty_list, parse_decimal, parse_int32, split_list, strip
 from ..schemas import REQUEST_BODY, REQUEST_FIELDS
 
-_EMPTY_LIST = F.array().cast("array<string>")
-
 # Options that make the JSON reader strict: no single quotes, no NaN or Infinity.
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -53,8 +51,8 @@ def parse_json_requests(received: DataFrame, id_col: str = "request_id", body_co
     keep = [c for c in received.columns if c != body_col]
     return df.select(
         *keep,
-        field(F.coalesce(j.getField("skills"), _EMPTY_LIST)).alias("skills"),
-        field(F.coalesce(j.getField("courses"), _EMPTY_LIST)).alias("courses"),
+        field(F.coalesce(j.getField("skills"), empty_list())).alias("skills"),
+        field(F.coalesce(j.getField("courses"), empty_list())).alias("courses"),
         field(F.coalesce(j.getField("major"), F.lit(""))).alias("major"),
         field(j.getField("minGpa")).alias("min_gpa"),
         field(j.getField("minSimilarity")).alias("min_similarity"),
@@ -142,7 +140,7 @@ def resolve_requests(form: DataFrame, inferred: DataFrame, id_col: str = "upload
     d = normalize_requests(inferred.select(id_col, *REQUEST_FIELDS))
     joined = d.join(f, id_col, "left")
     fs = {c: F.col("f_" + c) for c in REQUEST_FIELDS}
-    form_input = F.coalesce(has_input(F.coalesce(fs["skills"], _EMPTY_LIST), F.coalesce(fs["courses"], _EMPTY_LIST),
+    form_input = F.coalesce(has_input(F.coalesce(fs["skills"], empty_list()), F.coalesce(fs["courses"], empty_list()),
                                       F.coalesce(fs["major"], F.lit("")), fs["training"], fs["min_studying_hours"]),
                             F.lit(False))
     use_form = F.col("_use_form")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<string>")
+from ..functions.text import empty_list
 
 RESPONSE_FIELDS = ("id", "full_name", "email", "major", "gpa_d", "skills_arr", "courses_arr",
                    "training", "studying_hours", "similarity")
@@ -17,8 +17,8 @@ def responses(matches: DataFrame, key: str = "request_id") -> DataFrame:
         key, "rank",
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("id", "full_name", "email", "major")],
         F.coalesce(F.col("gpa_d"), F.lit(0.0)).alias("gpa_d"),
-        F.coalesce(F.col("skills_arr"), _EMPTY).alias("skills_arr"),
-        F.coalesce(F.col("courses_arr"), _EMPTY).alias("courses_arr"),
+        F.coalesce(F.col("skills_arr"), empty_list()).alias("skills_arr"),
+        F.coalesce(F.col("courses_arr"), empty_list()).alias("courses_arr"),
         "training", "studying_hours", "similarity",
     )
 

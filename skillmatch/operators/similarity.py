@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.hashing import minhash_signature
+from ..functions.hashing import MERSENNE_PRIME, minhash_coefficients, minhash_of_values, minhash_signature
 from .skew import salted_join
 
 
@@ -183,3 +183,29 @@ def minhash_pairs(profile_tokens: DataFrame, request_tokens: DataFrame, key: str
         F.col("total_tokens").cast("int").alias("total_tokens"),
         *score_columns(F.col("matching_count"), F.col("_p_size"), F.col("_q_size"), F.col("total_tokens")),
     ).filter(F.col("matching_count") > 0)
+
+
+# ---------------------------------------------------------------- nearest neighbours of one query
+
+def approx_nearest(features: DataFrame, query_slots: list[int], k: int = config.CANDIDATES_K,
+                   num_tables: int = config.NUM_HASH_TABLES, seed: int = config.MINHASH_SEED) -> DataFrame:
+    """Up to ``k`` profiles nearest to one query slot set by Jaccard distance.
+
+    ``features`` has ``_id`` and ``slots`` (distinct feature slots). Candidates are the
+    profiles whose min-hash signature agrees with the query's in at least one table;
+    their distance, (|P ∪ R| - |P ∩ R|) / |P ∪ R|, is exact. The k smallest distances
+    (ties by ``_id``) come from one scan and a bounded top-k, with no shuffle of the table.
+    """
+    query = sorted(set(query_slots))
+    if not query:
+        return features.limit(0).select("_id", F.lit(None).cast("double").alias("distance"))
+    q_sig = [min((a * x + b) % MERSENNE_PRIME for x in query) for a, b in minhash_coefficients(num_tables, seed)]
+    p_sig = minhash_of_values(F.col("slots"), num_tables, seed)
+    agrees = F.lit(False)
+    for j, value in enumerate(q_sig):
+        agrees = agrees | (p_sig[j] == F.lit(value))
+    shared = F.size(F.array_intersect(F.col("slots"), F.array(*[F.lit(x) for x in query])))
+    union = F.size("slots") + F.lit(len(query)) - shared
+    return (features.filter(F.size("slots") > 0).filter(agrees)
+            .select("_id", ((union - shared).cast("double") / union.cast("double")).alias("distance"))
+            .orderBy("distance", "_id").limit(k))

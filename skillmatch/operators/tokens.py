@@ -12,25 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.text import normalize_token
-
-_EMPTY = F.array().cast("array<string>")
+from ..functions.text import empty_list, normalize_token
 
 
 def _items(items: Column, prefix: str) -> Column:
-    normalized = F.transform(F.coalesce(items, _EMPTY), normalize_token)
+    normalized = F.transform(F.coalesce(items, empty_list()), normalize_token)
     kept = F.filter(normalized, lambda x: x.isNotNull() & (F.length(x) > 0))
     return F.transform(kept, lambda x: F.concat(F.lit(prefix), x))
 
 
 def _major(major: Column) -> Column:
     n = normalize_token(major)
-    return F.when(F.length(n) > 0, F.array(F.concat(F.lit(config.MAJOR_PREFIX), n))).otherwise(_EMPTY)
+    return F.when(F.length(n) > 0, F.array(F.concat(F.lit(config.MAJOR_PREFIX), n))).otherwise(empty_list())
 
 
 def _training(training: Column) -> Column:
     return F.when(training.isNotNull(),
-                  F.array(F.concat(F.lit(config.TRAINING_PREFIX), training.cast("string")))).otherwise(_EMPTY)
+                  F.array(F.concat(F.lit(config.TRAINING_PREFIX), training.cast("string")))).otherwise(empty_list())
 
 
 def token_list(skills: Column, courses: Column, major: Column, training: Column) -> Column:

@@ -17,7 +17,7 @@ orders by similarity, so every pair under the floor ranks after every pair above
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
@@ -160,3 +160,33 @@ def answer_uploads(stored: DataFrame, fields: DataFrame, files_text: DataFrame,
             .select("upload_id", F.coalesce(F.col("reject_reason"), F.lit("ok")).alias("status"),
                     "source", "file_status",
                     F.when(F.col("reject_reason").isNull(), F.col("response")).alias("response")))
+
+
+# ---------------------------------------------------------------- one request
+
+REQUEST_ROW = ("request_id bigint, skills array<string>, courses array<string>, major string, "
+               "min_gpa double, min_similarity double, training int, min_studying_hours int")
+
+
+def requests_from_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A request table from literal requests (dicts with the request fields and ``request_id``)."""
+    ordered = [(r.get("request_id"), list(r.get("skills") or []), list(r.get("courses") or []), r.get("major") or "",
+                r.get("min_gpa"), r.get("min_similarity"), r.get("training"), r.get("min_studying_hours"))
+               for r in rows]
+    return spark.createDataFrame(ordered, REQUEST_ROW)
+
+
+def match_one(spark: SparkSession, stored: DataFrame, skills=(), courses=(), major: str = "",
+              training: int | None = None, min_gpa: float | None = None,
+              min_studying_hours: int | None = None, min_similarity: float | None = None,
+              **options) -> DataFrame:
+    """The single-request endpoint: the ranked profiles for one request given as parameters.
+
+    The request is normalised and validated like any other; an invalid one gives no rows.
+    """
+    request = requests_from_rows(spark, [dict(request_id=0, skills=skills, courses=courses, major=major,
+                                              training=training, min_gpa=min_gpa,
+                                              min_studying_hours=min_studying_hours,
+                                              min_similarity=min_similarity)])
+    valid = req.valid_requests(req.validate_requests(req.normalize_requests(request)))
+    return match(stored, valid, **options).drop("request_id")
