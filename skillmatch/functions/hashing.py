@@ -114,3 +114,8 @@ def minhash_of_values(values: Column, num_tables: int = config.NUM_HASH_TABLES,
     per_table = [F.array_min(F.transform(values, table_hash(a, b)))
                  for a, b in minhash_coefficients(num_tables, seed)]
     return F.when(F.size(values) > 0, F.array(*per_table))
+
+
+def signatures_agree(a: Column, b: Column) -> Column:
+    """True when two signatures hold the same value in at least one position."""
+    return F.exists(F.arrays_zip(a.alias("a"), b.alias("b")), lambda z: z.getField("a") == z.getField("b"))

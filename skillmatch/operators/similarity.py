@@ -26,7 +26,7 @@ Three ways to find the pairs, all as DataFrame joins:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -48,18 +48,74 @@ def score_columns(i: Column, p_size: Column, q_size: Column, total: Column) -> l
     ]
 
 
+# Buckets of the token dictionary: ids are numbered inside hash buckets, so no task
+# sees more than about vocabulary / DICTIONARY_BUCKETS tokens.
+DICTIONARY_BUCKETS = 4096
+
+
+def token_frequencies(profile_tokens: DataFrame) -> DataFrame:
+    """Profiles per token; the global token order is by this count, then by the token."""
+    return (profile_tokens.select(F.explode(F.array_distinct("tokens")).alias("token"))
+            .groupBy("token").agg(F.count(F.lit(1)).alias("df")))
+
+
+def token_dictionary(profile_tokens: DataFrame) -> DataFrame:
+    """``token``, ``df`` (profiles holding it) and ``tid``, a dense long id per profile token.
+
+    Ids are (hash bucket << 32) + position of the token inside its bucket, so they are
+    unique, deterministic and computed without a global sort.
+    """
+    bucket = F.pmod(F.xxhash64("token"), F.lit(DICTIONARY_BUCKETS))
+    in_bucket = Window.partitionBy("_bucket").orderBy("token")
+    return (token_frequencies(profile_tokens).withColumn("_bucket", bucket)
+            .withColumn("tid", F.shiftleft(F.col("_bucket").cast("long"), 32) + F.row_number().over(in_bucket))
+            .drop("_bucket"))
+
+
+def encode_sets(records: DataFrame, key: str, tokens: str, dictionary: DataFrame,
+                carry: tuple[str, ...] = ()) -> DataFrame:
+    """Token sets as sorted id arrays, one row per record with at least one known token.
+
+    Output: ``key``, ``_ids`` (sorted distinct ids), ``_ordered`` (``(df, tid)`` structs,
+    rarest first), ``_size`` (distinct tokens, unknown ones included) and ``carry``.
+    Tokens missing from the dictionary cannot be shared with any profile, so they only
+    count in ``_size``.
+    """
+    distinct = F.array_distinct(tokens)
+    exploded = records.select(key, *carry, F.size(distinct).alias("_size"), F.explode(distinct).alias("token"))
+    known = exploded.join(dictionary, "token")
+    return known.groupBy(key).agg(
+        F.array_sort(F.collect_list("tid")).alias("_ids"),
+        F.array_sort(F.collect_list(F.struct("df", "tid"))).alias("_ordered"),
+        F.first("_size").alias("_size"),
+        *[F.first(c).alias(c) for c in carry],
+    )
+
+
+def _hot_counts(dictionary: DataFrame) -> DataFrame:
+    return dictionary.select("tid", F.col("df").alias("_n"))
+
+
 def pair_scores(profile_tokens: DataFrame, request_tokens: DataFrame, key: str = "request_id") -> DataFrame:
-    """Every (request, profile) pair sharing at least one token, with its counts and scores."""
-    p = (profile_tokens.filter(F.size("tokens") > 0)
-         .select("_id", F.size("tokens").alias("_p_size"), F.explode("tokens").alias("token")))
-    q = (request_tokens.filter(F.size("tokens") > 0)
-         .withColumn("_qset", F.array_distinct("tokens"))
-         .select(key, F.size("_qset").alias("_q_size"), F.size("tokens").alias("total_tokens"),
-                 F.explode("_qset").alias("token")))
-    shared = salted_join(p, q, ["token"], salt_by=["_id"])
-    counts = (shared.groupBy(key, "_id", "_p_size", "_q_size", "total_tokens")
-              .agg(F.count(F.lit(1)).alias("matching_count")))
-    return counts.select(
+    """Every (request, profile) pair sharing at least one token, with its counts and scores.
+
+    Both sides are encoded as sorted id arrays, exploded and joined on the token id (hot
+    tokens salted). A pair meets once per shared token; only the meeting at its smallest
+    shared id is kept, and the shared count is the size of the two sorted arrays'
+    intersection, so no aggregation shuffle over the joined rows is needed.
+    """
+    dictionary = token_dictionary(profile_tokens)
+    p = encode_sets(profile_tokens, "_id", "tokens", dictionary)
+    q = encode_sets(request_tokens.withColumn("total_tokens", F.size("tokens")), key, "tokens", dictionary,
+                    carry=("total_tokens",))
+    p_rows = p.select("_id", F.col("_ids").alias("_p_ids"), F.col("_size").alias("_p_size"),
+                      F.explode("_ids").alias("tid"))
+    q_rows = q.select(key, F.col("_ids").alias("_q_ids"), F.col("_size").alias("_q_size"), "total_tokens",
+                      F.explode("_ids").alias("tid"))
+    joined = salted_join(p_rows, q_rows, ["tid"], salt_by=["_id"], big_counts=_hot_counts(dictionary))
+    shared = F.array_intersect("_p_ids", "_q_ids")
+    once = joined.filter(shared[0] == F.col("tid")).withColumn("matching_count", F.size(shared))
+    return once.select(
         key, "_id", F.col("matching_count").cast("int").alias("matching_count"),
         F.col("total_tokens").cast("int").alias("total_tokens"),
         *score_columns(F.col("matching_count"), F.col("_p_size"), F.col("_q_size"), F.col("total_tokens")),
@@ -74,24 +130,9 @@ def _prefix_length(n: Column, t: Column) -> Column:
     return F.when(t <= 0, n).otherwise(F.greatest(F.least(n - need + 1, n), F.lit(0))).cast("int")
 
 
-def _ordered(records: DataFrame, key: str, tokens: str, freq: DataFrame, freq_counts_rows: bool = False) -> DataFrame:
-    """Add ``_ordered``: the record's distinct tokens as (frequency, token), rarest first.
-
-    ``freq_counts_rows`` says that ``freq`` already counts the exploded rows per token.
-    """
-    exploded = records.select(key, F.explode(F.array_distinct(tokens)).alias("token"))
-    counts = freq.select("token", F.col("df").alias("_n")) if freq_counts_rows else None
-    with_freq = salted_join(exploded, freq, ["token"], salt_by=[key], how="left", counts=counts)
-    ordered = (with_freq.groupBy(key)
-               .agg(F.array_sort(F.collect_list(F.struct(F.coalesce(F.col("df"), F.lit(0)).alias("df"),
-                                                         F.col("token")))).alias("_ordered")))
-    return records.join(ordered, key)
-
-
-def token_frequencies(profile_tokens: DataFrame) -> DataFrame:
-    """Profiles per token; the global token order is by this count, then by the token."""
-    return (profile_tokens.select(F.explode("tokens").alias("token"))
-            .groupBy("token").agg(F.count(F.lit(1)).alias("df")))
+def threshold_class(t: Column) -> Column:
+    """The threshold rounded down to a tenth and clamped to [0, 1]; never above ``t``."""
+    return F.least(F.greatest(F.floor(t * 10) / 10, F.lit(0.0)), F.lit(1.0))
 
 
 def similarity_join(profile_tokens: DataFrame, request_tokens: DataFrame, key: str = "request_id",
@@ -104,43 +145,46 @@ def similarity_join(profile_tokens: DataFrame, request_tokens: DataFrame, key: s
     ``request_columns``. Pairs must share a token even when the threshold is 0 or below.
     Output: ``key``, ``_id``, the carried columns, matching_count, total_tokens and scores.
 
-    One small action reads the lowest threshold, which sets the profiles' prefix length.
+    Requests are grouped into threshold classes (tenths). A profile emits its prefix once
+    per class present, sized for that class's floor, and joins only requests of that
+    class, so a few low-threshold requests do not lengthen every profile's prefix. One
+    small action reads the classes present (at most eleven values).
     """
-    p = profile_tokens.filter(F.size("tokens") > 0)
-    q = request_tokens.filter(F.size("tokens") > 0)
-    lowest = q.agg(F.min(threshold)).first()[0]
-    if lowest is None:
-        lowest = 1.0
-    freq = token_frequencies(p)
-
-    p = _ordered(p, "_id", "tokens", freq, freq_counts_rows=True)
-    p = p.withColumn("_p_size", F.size("tokens"))
-    p = p.withColumn("_p_pre", F.slice("_ordered", 1, F.greatest(_prefix_length(F.col("_p_size"), F.lit(float(lowest))), F.lit(1))))
-    q = q.withColumn("_qset", F.array_distinct("tokens"))
-    q = _ordered(q, key, "_qset", freq)
-    q = q.withColumn("_q_size", F.size("_qset")).withColumn("total_tokens", F.size("tokens"))
-    q_len = _prefix_length(F.col("_q_size"), F.col(threshold))
-    q = q.filter(q_len > 0).withColumn("_q_pre", F.slice("_ordered", 1, q_len))
-
-    p_rows = p.select("_id", "tokens", "_p_size", "_p_pre", *profile_columns,
-                      F.explode("_p_pre").alias("_e")).withColumn("token", F.col("_e.token")).drop("_e")
-    q_rows = q.select(key, "_qset", "_q_size", "total_tokens", threshold, "_q_pre", *request_columns,
-                      F.explode("_q_pre").alias("_e")).withColumn("token", F.col("_e.token")).drop("_e")
-    pairs = salted_join(p_rows, q_rows, ["token"], salt_by=["_id"])
+    q_in = (request_tokens.withColumn("_cls", threshold_class(F.col(threshold)))
+            .withColumn("total_tokens", F.size("tokens")))
+    classes = sorted(r[0] for r in q_in.filter(F.col(threshold) <= 1.0).select("_cls").distinct().collect())
+    dictionary = token_dictionary(profile_tokens)
+    p = encode_sets(profile_tokens, "_id", "tokens", dictionary, carry=profile_columns)
+    q = encode_sets(q_in, key, "tokens", dictionary,
+                    carry=("_cls", "total_tokens", threshold, *request_columns))
+
+    per_class = (F.array(*[F.struct(F.lit(c).alias("cls"), _prefix_length(F.col("_size"), F.lit(c)).alias("len"))
+                           for c in classes])
+                 if classes else F.array().cast("array<struct<cls:double,len:int>>"))
+    p = (p.withColumn("_c", F.explode(per_class))
+         .select("_id", F.col("_c.cls").alias("_cls"), F.col("_ids").alias("_p_ids"), F.col("_size").alias("_p_size"),
+                 F.slice("_ordered", 1, F.greatest(F.col("_c.len"), F.lit(1))).alias("_p_pre"), *profile_columns))
+    q_len = _prefix_length(F.col("_size"), F.col(threshold))
+    q = q.filter(q_len > 0).select(
+        key, "_cls", F.col("_ids").alias("_q_ids"), F.col("_size").alias("_q_size"), "total_tokens", threshold,
+        F.slice("_ordered", 1, q_len).alias("_q_pre"), *request_columns)
+
+    p_rows = p.withColumn("_e", F.explode("_p_pre")).withColumn("tid", F.col("_e.tid")).drop("_e")
+    q_rows = q.withColumn("_e", F.explode("_q_pre")).withColumn("tid", F.col("_e.tid")).drop("_e")
+    pairs = salted_join(p_rows, q_rows, ["_cls", "tid"], salt_by=["_id"], hot_on=["tid"],
+                        big_counts=_hot_counts(dictionary))
 
     t = F.col(threshold)
-    first_shared = F.array_intersect("_p_pre", "_q_pre")[0].getField("token")
+    first_shared = F.array_intersect("_p_pre", "_q_pre")[0].getField("tid")
     size_ok = (t <= 0) | ((F.col("_p_size") >= t * F.col("_q_size") - 1e-9)
                           & (F.col("_p_size") * t <= F.col("_q_size") + 1e-9))
-    pairs = pairs.filter((first_shared == F.col("token")) & size_ok)
-    pairs = pairs.withColumn("matching_count", F.size(F.array_intersect("tokens", "_qset")))
-    scored = pairs.select(
-        key, "_id", *profile_columns, *request_columns,
-        F.col("matching_count").cast("int").alias("matching_count"),
-        F.col("total_tokens").cast("int").alias("total_tokens"),
-        *score_columns(F.col("matching_count"), F.col("_p_size"), F.col("_q_size"), F.col("total_tokens")),
-        t.alias(threshold),
-    )
+    i = F.col("matching_count")
+    scored = (pairs.filter((first_shared == F.col("tid")) & size_ok)
+              .withColumn("matching_count", F.size(F.array_intersect("_p_ids", "_q_ids")))
+              .select(key, "_id", *profile_columns, *request_columns,
+                      i.cast("int").alias("matching_count"), F.col("total_tokens").cast("int").alias("total_tokens"),
+                      *score_columns(i, F.col("_p_size"), F.col("_q_size"), F.col("total_tokens")),
+                      t.alias(threshold)))
     return scored.filter(F.col("similarity") + F.lit(config.SCORE_EPSILON) >= F.col(threshold)).drop(threshold)
 
 

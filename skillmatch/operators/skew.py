@@ -68,26 +68,38 @@ def number_rows(df: DataFrame, key: str, seq_col: str = "seq") -> DataFrame:
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], salt_by: list[str],
-                hot_rows: int = 100_000, max_salts: int = 4096, how: str = "inner",
-                counts: DataFrame | None = None) -> DataFrame:
-    """Join ``big`` and ``small`` on ``on`` (inner or left), spreading hot keys of ``big`` over tasks.
-
-    A key with more than ``hot_rows`` rows in ``big`` is split into up to ``max_salts``
-    sub-keys by a hash of ``salt_by``; its ``small`` rows are copied once per sub-key.
-    The table of hot keys has at most rows(big) / hot_rows entries, so it is broadcast.
-    ``counts`` (``on`` columns and ``_n``, rows of ``big`` per key) saves counting again.
+                hot_on: list[str] | None = None, big_counts: DataFrame | None = None,
+                hot_rows: int = 100_000, hot_output: int = 1_000_000, max_salts: int = 4096,
+                max_hot_keys: int = 10_000, how: str = "inner") -> DataFrame:
+    """Join ``big`` and ``small`` on ``on`` (inner or left), spreading hot keys over tasks.
+
+    Hotness is judged on ``hot_on`` (a subset of ``on``, default ``on``): a key is hot when
+    it has more than ``hot_rows`` rows in ``big`` or would produce more than ``hot_output``
+    joined rows. Its ``big`` rows are split into sub-keys by a hash of ``salt_by`` and its
+    ``small`` rows are copied once per sub-key. ``big_counts`` (``hot_on`` and ``_n``, an
+    upper bound of ``big``'s rows per key) saves a pass over ``big``. The hot-key table only
+    steers the work, never the result, so it keeps the ``max_hot_keys`` hottest keys and is
+    broadcast with that bound.
     """
-    if counts is None:
-        counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (counts.filter(F.col("_n") > hot_rows)
-           .select(*on, F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(max_salts)).cast("int").alias("_salts")))
+    hot_on = hot_on or on
+    if big_counts is None:
+        big_counts = big.groupBy(*hot_on).agg(F.count(F.lit(1)).alias("_n"))
+    small_counts = small.groupBy(*hot_on).agg(F.count(F.lit(1)).alias("_m"))
+    load = big_counts.join(small_counts, hot_on).withColumn("_out", F.col("_n") * F.col("_m"))
+    salts = F.greatest(F.ceil(F.col("_n") / F.lit(hot_rows)), F.ceil(F.col("_out") / F.lit(hot_output)))
+    hot = (load.filter((F.col("_n") > hot_rows) | (F.col("_out") > hot_output))
+           .orderBy(F.desc("_out")).limit(max_hot_keys)
+           .select(*hot_on, F.least(salts, F.lit(max_salts)).cast("int").alias("_salts")))
     hot = F.broadcast(hot)
-    big_s = (big.join(hot, on, "left")
+    # Hash-partitioning the big side on the join key and salt is the distribution a
+    # sort-merge join needs anyway, and it keeps the big side spread over many tasks
+    # when the small side is broadcast instead.
+    big_s = (big.join(hot, hot_on, "left")
              .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                          .otherwise(F.pmod(F.xxhash64(*salt_by), F.col("_salts")).cast("int")))
-             .drop("_salts"))
-    small_s = (small.join(hot, on, "left")
+             .drop("_salts")
+             .repartition(*on, "_salt"))
+    small_s = (small.join(hot, hot_on, "left")
                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
                .drop("_salts"))
     return big_s.join(small_s, on + ["_salt"], how).drop("_salt")
-

@@ -7,7 +7,9 @@
 2. requests: identical requests (client retries) are matched once, under the smallest
    id of their group, then fanned back out to every id;
 3. candidates: pairs reaching the request's similarity floor, by an exact prefix-filter
-   join (default), by shared min-hash values, or from all token-sharing pairs;
+   join (default), additionally required to share a min-hash value (``minhash``; the
+   same answer as joining on min-hash values first, ``minhash_join``, at a fraction of
+   the pairs), or from all token-sharing pairs (``all_pairs``);
 4. the cut to ``k`` candidates, the eligibility filters and the cut to ``top_n``;
 5. names and lists joined back for the few rows that remain.
 
@@ -21,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.hashing import minhash_signature, signatures_agree
 from ..functions.text import DECIMAL_PATTERN, strip
 from ..operators import ranking, requests as req, results, similarity, tokens
 from ..operators.profiles import serving_profiles
-from ..operators.skew import salted_join
 from ..schemas import REQUEST_FIELDS
 
 EXACT = "prefix"
 MINHASH = "minhash"
+MINHASH_JOIN = "minhash_join"
 ALL_PAIRS = "all_pairs"
 
 MATCH_OUTPUT = ("rank", "id", "full_name", "email", "major", "gpa_d", "skills_arr", "courses_arr",
@@ -60,7 +63,7 @@ def _request_groups(valid: DataFrame, key: str, default_floor: float) -> tuple[D
         threshold.alias("threshold"), F.col("min_gpa"), F.col("min_studying_hours"))
     keyed = valid.select(key, content.alias("_content"))
     groups = keyed.groupBy("_content").agg(F.min(key).alias("_rep"))
-    members = salted_join(keyed, groups, ["_content"], salt_by=[key]).select(key, "_rep")
+    members = keyed.join(groups, "_content").select(key, "_rep")
     distinct = groups.select(F.col("_rep"), "_content.*")
     return distinct, members
 
@@ -84,6 +87,15 @@ def match(stored: DataFrame, valid: DataFrame, key: str = "request_id", method:
             profiles, distinct, key="_rep", threshold="threshold", profile_columns=carry_p,
             request_columns=("min_gpa", "min_studying_hours"))
     elif method == MINHASH:
+        # Candidates must share a min-hash value and reach the floor: find the pairs that
+        # reach the floor exactly, then keep those whose signatures agree somewhere.
+        p_sig = profiles.withColumn("_p_sig", minhash_signature(F.col("tokens")))
+        q_sig = distinct.withColumn("_q_sig", minhash_signature(F.array_distinct("tokens")))
+        pairs = similarity.similarity_join(
+            p_sig, q_sig, key="_rep", threshold="threshold", profile_columns=carry_p + ("_p_sig",),
+            request_columns=("min_gpa", "min_studying_hours", "_q_sig"))
+        pairs = pairs.filter(signatures_agree(F.col("_p_sig"), F.col("_q_sig")))
+    elif method == MINHASH_JOIN:
         pairs = similarity.minhash_pairs(profiles, distinct, key="_rep", profile_columns=carry_p,
                                          request_columns=carry_q)
         pairs = pairs.filter(F.col("similarity") + F.lit(config.SCORE_EPSILON) >= F.col("threshold"))
@@ -100,7 +112,7 @@ def match(stored: DataFrame, valid: DataFrame, key: str = "request_id", method:
                        "matching_count", "union_size")
     serving = serving_profiles(stored)
     shaped = best.join(serving, "_id")
-    fanned = salted_join(members, shaped, ["_rep"], salt_by=[key]).drop("_rep")
+    fanned = members.join(shaped, "_rep").drop("_rep")
     cols = [key, *MATCH_OUTPUT]
     if internal:
         cols += ["_id", "matching_count", "union_size"]
