@@ -26,6 +26,25 @@ NO_INPUT = "no_input"
 NO_TOKENS = "no_tokens"
 
 
+def _json_type(variant: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+
+
+def _wrong_json_types(body: Column) -> Column:
+    """True when major is not a string or a list holds a non-string item.
+
+    Spark's JSON reader turns any value into text for a string field, so the exact JSON
+    types are read from the body parsed as a VARIANT. A body with a repeated key does not
+    parse as a VARIANT and is checked by the reader alone.
+    """
+    v = F.try_parse_json(body)
+    major = _json_type(v, "$.major")
+    lists_ok = [_json_type(v, f"$.{name}") for name in ("skills", "courses")]
+    bad_major = major.isNotNull() & ~major.isin("STRING", "VOID")
+    bad_lists = [t.isNotNull() & ~t.isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID") for t in lists_ok]
+    return F.coalesce(v.isNotNull() & (bad_major | bad_lists[0] | bad_lists[1]), F.lit(False))
+
+
 def parse_json_requests(received: DataFrame, id_col: str = "request_id", body_col: str = "body") -> DataFrame:
     """Typed requests from JSON bodies, with ``malformed`` set when a body cannot be used.
 
@@ -41,7 +60,8 @@ def parse_json_requests(received: DataFrame, id_col: str = "request_id", body_co
     j = F.col("_j")
     malformed = (j.isNull() | j.getField("_corrupt_record").isNotNull() | ~head.startswith("{")
                  | F.coalesce(F.exists(j.getField("skills"), lambda x: x.isNull()), F.lit(False))
-                 | F.coalesce(F.exists(j.getField("courses"), lambda x: x.isNull()), F.lit(False)))
+                 | F.coalesce(F.exists(j.getField("courses"), lambda x: x.isNull()), F.lit(False))
+                 | _wrong_json_types(body))
     df = df.withColumn("malformed", malformed)
     ok = ~F.col("malformed")
 
