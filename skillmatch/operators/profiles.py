@@ -287,3 +287,33 @@ __all__ = [
     "message_quarantine", "clean_messages", "upsert_profiles", "latest_changes",
     "stale_overwrites", "serving_profiles", "profiles_without_tokens",
 ]
+
+
+# SQL (DuckDB dialect) stating the results of three queries above, over tables named as
+# views; used to test the Spark queries. Stripping removes characters up to U+0020.
+_STRIP_SQL = r"regexp_replace({0}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_DECIMAL_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+_TYPED_ID_SQL = (
+    "CASE WHEN regexp_full_match(" + _STRIP_SQL.format("nullif(id, '')") + ", " + _DECIMAL_SQL + ") "
+    "THEN TRY_CAST(trunc(TRY_CAST(" + _STRIP_SQL.format("nullif(id, '')") + " AS DECIMAL(38,6))) AS INTEGER) END"
+)
+
+SERVING_PROFILES_SQL = (
+    "SELECT _id, CAST(_id AS VARCHAR) AS id, full_name, email, major, "
+    "CASE WHEN regexp_full_match(g, " + _DECIMAL_SQL + ") THEN TRY_CAST(g AS DOUBLE) END AS gpa_d, "
+    "skills AS skills_arr, courses AS courses_arr, training, studying_hours "
+    "FROM (SELECT *, " + _STRIP_SQL.format("replace(gpa, ',', '.')") + " AS g FROM stored_profiles)"
+)
+
+PUBLISH_HIGH_WATER_MARK_SQL = (
+    "WITH typed AS (SELECT " + _TYPED_ID_SQL + " AS id FROM profile_rows) "
+    "SELECT CAST(0 AS INTEGER) AS previous, CAST(coalesce(max(id), 0) AS INTEGER) AS new_cursor, "
+    "count(*) AS published FROM typed WHERE id > 0"
+)
+
+PUBLISH_BATCHES_SQL = (
+    "WITH typed AS (SELECT " + _TYPED_ID_SQL + " AS id FROM profile_rows), "
+    "numbered AS (SELECT id, row_number() OVER (ORDER BY id) AS seq FROM typed WHERE id > 0) "
+    "SELECT CAST((seq - 1) // 500 + 1 AS BIGINT) AS batch_id, count(*) AS rows, "
+    "min(id) AS first_id, max(id) AS last_id FROM numbered GROUP BY 1"
+)

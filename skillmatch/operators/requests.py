@@ -176,3 +176,25 @@ def resolve_requests(form: DataFrame, inferred: DataFrame, id_col: str = "upload
         F.when(use_form, F.lit("form")).otherwise(F.lit("document")).alias("source"),
         *[pick(c).alias(c) for c in REQUEST_FIELDS],
     )
+
+
+# SQL (DuckDB dialect) stating ``form_requests`` over the ``upload_fields`` view; used to
+# test the Spark query.
+_STRIP_SQL = r"regexp_replace({0}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_LIST_SQL = ("list_filter(list_transform(string_split_regex(coalesce({0}, ''), '[,;\\n]'), lambda x: "
+             + _STRIP_SQL.format("x") + "), lambda x: length(x) > 0)")
+_DECIMAL_FIELD_SQL = (r"CASE WHEN regexp_full_match(" + _STRIP_SQL.format("{0}")
+                      + r", '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(" + _STRIP_SQL.format("{0}")
+                      + " AS DOUBLE) END")
+_INT_FIELD_SQL = (r"CASE WHEN regexp_full_match(" + _STRIP_SQL.format("{0}") + r", '[+-]?[0-9]+') THEN TRY_CAST("
+                  + _STRIP_SQL.format("{0}") + " AS INTEGER) END")
+FORM_REQUESTS_SQL = (
+    "WITH latest AS (SELECT upload_id, "
+    + ", ".join(f"max_by(value, part_no) FILTER (WHERE name = '{n}') AS \"{n}\"" for n in _FORM_NAMES)
+    + " FROM upload_fields GROUP BY upload_id) "
+    "SELECT upload_id, " + _LIST_SQL.format("skills") + " AS skills, " + _LIST_SQL.format("courses") + " AS courses, "
+    "coalesce(" + _STRIP_SQL.format("major") + ", '') AS major, "
+    + _DECIMAL_FIELD_SQL.format('"minGpa"') + " AS min_gpa, " + _DECIMAL_FIELD_SQL.format('"minSimilarity"')
+    + " AS min_similarity, " + _INT_FIELD_SQL.format("training") + " AS training, "
+    + _INT_FIELD_SQL.format('"studyingHours"') + " AS min_studying_hours FROM latest"
+)

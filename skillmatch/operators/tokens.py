@@ -48,3 +48,22 @@ def request_tokens(requests: DataFrame, id_col: str = "request_id") -> DataFrame
     """``id_col`` and ``tokens``, the request's token list with repeats, for scoring."""
     tokens = token_list(F.col("skills"), F.col("courses"), F.col("major"), F.col("training"))
     return requests.select(id_col, tokens.alias("tokens"))
+
+
+# SQL (DuckDB dialect) stating each stored profile's token set, and the profiles without
+# any token; used to test the Spark queries.
+_NORMALIZED_SQL = (r"regexp_replace(lower(regexp_replace({0}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), "
+                   r"'[ \t\n\x0B\f\r]+', '_', 'g')")
+_FAMILY_SQL = ("list_transform(list_filter(list_transform(coalesce({col}, []), lambda x: " + _NORMALIZED_SQL.format("x")
+               + "), lambda x: x IS NOT NULL AND length(x) > 0), lambda x: '{prefix}' || x)")
+_TOKEN_SETS_SQL = (
+    "SELECT _id, full_name, email, list_sort(list_distinct(list_concat("
+    + _FAMILY_SQL.format(col="skills", prefix=config.SKILL_PREFIX) + ", "
+    + _FAMILY_SQL.format(col="courses", prefix=config.COURSE_PREFIX) + ", "
+    "CASE WHEN length(" + _NORMALIZED_SQL.format("major") + ") > 0 THEN ['" + config.MAJOR_PREFIX + "' || "
+    + _NORMALIZED_SQL.format("major") + "] ELSE [] END, "
+    "CASE WHEN training IS NOT NULL THEN ['" + config.TRAINING_PREFIX + "' || CAST(training AS VARCHAR)] ELSE [] END"
+    "))) AS tokens FROM stored_profiles"
+)
+PROFILE_TOKENS_SQL = "SELECT _id, tokens FROM (" + _TOKEN_SETS_SQL + ")"
+PROFILES_WITHOUT_TOKENS_SQL = "SELECT _id, full_name, email FROM (" + _TOKEN_SETS_SQL + ") WHERE len(tokens) = 0"

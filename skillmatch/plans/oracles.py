@@ -1,7 +1,17 @@
-"""DuckDB SQL stating what some queries return, over the same tables as views.
+"""DuckDB SQL stating the results of some named queries, keyed by query name.
 
-Each statement is an independent formulation used to test the Spark query of the
-same name; table names are the view names of the table folder.
+Each statement lives beside the code it tests; this module only collects them.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from ..operators.profiles import PUBLISH_BATCHES_SQL, PUBLISH_HIGH_WATER_MARK_SQL, SERVING_PROFILES_SQL
+from ..operators.requests import FORM_REQUESTS_SQL
+from ..operators.tokens import PROFILE_TOKENS_SQL, PROFILES_WITHOUT_TOKENS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "serving_profiles": SERVING_PROFILES_SQL,
+    "profile_tokens": PROFILE_TOKENS_SQL,
+    "profiles_without_tokens": PROFILES_WITHOUT_TOKENS_SQL,
+    "form_requests": FORM_REQUESTS_SQL,
+    "publish_high_water_mark": PUBLISH_HIGH_WATER_MARK_SQL,
+    "publish_batches": PUBLISH_BATCHES_SQL,
+}
