@@ -145,18 +145,22 @@ def encode_messages(typed: DataFrame, drop_columns: tuple[str, ...] = (), keep:
 # ---------------------------------------------------------------- consuming the topic
 
 def _message_checks(messages: DataFrame) -> DataFrame:
+    """Add the decoded ``_msg`` struct and ``_reason``, null for a usable message.
+
+    A usable message costs one scan of its top-level keys (which also validates the JSON
+    and that it is an object) and one typed parse; the extra parses that tell failures
+    apart run only inside the failure branches.
+    """
     text = F.col("value").cast("string")
-    head = F.trim(text, F.lit(" \t\r\n"))
     valid_utf8 = F.is_valid_utf8(text)
-    is_json = F.try_parse_json(text).isNotNull() | F.json_object_keys(text).isNotNull()
+    is_object = F.json_object_keys(text).isNotNull()
     parsed = F.from_json(text, MESSAGE_VALUE)
-    id_text = F.get_json_object(text, "$.id")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~valid_utf8, F.lit("bad_utf8"))
-              .when(~is_json, F.lit("bad_json"))
-              .when(~head.startswith("{"), F.lit("not_object"))
-              .when(id_text.isNull(), F.lit("no_id"))
-              .when(F.col("_msg").getField("id").isNull(), F.lit("bad_id")))
+              .when(~is_object, F.when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+                    .otherwise(F.lit("bad_json")))
+              .when(F.col("_msg").getField("id").isNull(),
+                    F.when(F.get_json_object(text, "$.id").isNull(), F.lit("no_id")).otherwise(F.lit("bad_id"))))
     return (messages.withColumn("_msg", F.when(valid_utf8, parsed))
             .withColumn("_reason", reason))
 
