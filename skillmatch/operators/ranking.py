@@ -40,3 +40,32 @@ def top_matches(pairs: DataFrame, key: str = "request_id", top_n: int = config.T
     """The ``top_n`` pairs of each request by blended score, with ``rank`` from 1."""
     order = Window.partitionBy(key).orderBy(F.desc("final_score"), F.asc("_id"))
     return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top_n)
+
+
+def nearest_by_descending_floors(pairs_at, requests: DataFrame, key: str = "request_id",
+                                 k: int = config.CANDIDATES_K, floors: tuple[float, ...] = (0.5, 0.25, 0.0)) -> DataFrame:
+    """Each request's exact top ``k`` pairs by similarity, found floor by floor.
+
+    ``pairs_at(requests, floor)`` returns every pair of those requests with similarity at
+    least ``floor`` (``floor`` 0 meaning every pair sharing a token). When a request has
+    ``k`` pairs at some floor, its top ``k`` are among them, because every pair not found
+    is below the floor. Only the other requests go on to the next, lower floor.
+
+    Each level's result (at most ``k`` rows per request) is checkpointed, so a level's
+    plan never re-runs the levels before it; the session's checkpoint folder must be set.
+    """
+    remaining = requests
+    found = []
+    for i, floor in enumerate(floors):
+        ranked = top_candidates(pairs_at(remaining, floor), key=key, k=k)
+        if i == len(floors) - 1:
+            found.append(ranked)
+            break
+        ranked = ranked.checkpoint(eager=True)
+        full = ranked.filter(F.col("rank") == k).select(key)
+        found.append(ranked.join(full, key, "left_semi"))
+        remaining = remaining.join(full, key, "left_anti")
+    result = found[0]
+    for part in found[1:]:
+        result = result.unionByName(part)
+    return result

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import extraction, profiles as prof, requests as req, results, similarity, tokens
-from ..operators.ranking import top_candidates
+from ..operators.ranking import nearest_by_descending_floors
 from ..session import checkpoint_root
 from ..sources.documents import extract_text
 from ..sources.tables import read_table
@@ -193,10 +193,23 @@ def similarity_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nearest_candidates(spark: SparkSession, base: str, k: int = config.CANDIDATES_K) -> DataFrame:
-    """Each valid request's k most similar token-sharing profiles, before any filter."""
-    scored = similarity.pair_scores(tokens.profile_tokens(stored(spark, base)),
-                                    tokens.request_tokens(valid_requests(spark, base)))
-    return top_candidates(scored, k=k).select("request_id", "_id", F.col("rank").cast("int"), "similarity")
+    """Each valid request's k most similar token-sharing profiles, before any filter.
+
+    Found floor by floor: first the pairs reaching 0.5 by the exact prefix join, then,
+    for requests with fewer than k of those, every token-sharing pair. Requests with k
+    close profiles (the common case on large tables) never enumerate their distant ones.
+    """
+    checkpoint_root(spark)
+    profiles = tokens.profile_tokens(stored(spark, base))
+    requests = tokens.request_tokens(valid_requests(spark, base))
+
+    def pairs_at(reqs: DataFrame, floor: float) -> DataFrame:
+        if floor <= 0:
+            return similarity.pair_scores(profiles, reqs)
+        return similarity.similarity_join(profiles, reqs.withColumn("threshold", F.lit(floor)))
+
+    found = nearest_by_descending_floors(pairs_at, requests, k=k, floors=(0.5, 0.0))
+    return found.select("request_id", "_id", F.col("rank").cast("int"), "similarity")
 
 
 def match_top10(spark: SparkSession, base: str) -> DataFrame:
