@@ -119,3 +119,11 @@ def minhash_of_values(values: Column, num_tables: int = config.NUM_HASH_TABLES,
 def signatures_agree(a: Column, b: Column) -> Column:
     """True when two signatures hold the same value in at least one position."""
     return F.exists(F.arrays_zip(a.alias("a"), b.alias("b")), lambda z: z.getField("a") == z.getField("b"))
+
+
+def query_vector(tokens, num_features: int = config.NUM_FEATURES):
+    """The binary hashed feature vector of one token list, built on the driver."""
+    from pyspark.ml.linalg import Vectors
+
+    slots = slot_set(tokens, num_features)
+    return Vectors.sparse(num_features, slots, [1.0] * len(slots))

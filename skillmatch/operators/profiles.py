@@ -26,6 +26,18 @@ _LIST_COLUMNS = ("skills", "courses")
 _DATE_COLUMNS = ("created_at", "updated_at")
 
 
+# ---------------------------------------------------------------- small steps
+
+def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is present."""
+    return df.filter(F.col(key).isNotNull())
+
+
+def drop_personal(df: DataFrame, columns: tuple[str, ...] = config.PERSONAL_COLUMNS) -> DataFrame:
+    """The rows without the personal columns (full name and email stay)."""
+    return df.drop(*columns)
+
+
 # ---------------------------------------------------------------- typing the CSV
 
 def _number_to_int(c: Column) -> Column:
@@ -52,7 +64,7 @@ def type_profile_rows(raw: DataFrame) -> DataFrame:
     Numbers are truncated toward zero, lists are JSON arrays of strings, dates are
     M/d/yyyy; a bad value becomes null. Repeated rows and ids stay.
     """
-    return _typed(raw).filter(F.col("id").isNotNull())
+    return drop_null_keys(_typed(raw), "id")
 
 
 def _typed_columns() -> dict[str, Column]:
@@ -286,6 +298,7 @@ def profiles_without_tokens(stored: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "drop_null_keys", "drop_personal",
     "type_profile_rows", "profile_row_quarantine", "rows_after", "profiles_after_cursor",
     "publish_batches", "high_water_mark", "encode_messages", "decode_messages",
     "message_quarantine", "clean_messages", "upsert_profiles", "latest_changes",

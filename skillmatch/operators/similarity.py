@@ -253,3 +253,25 @@ def approx_nearest(features: DataFrame, query_slots: list[int], k: int = config.
     return (features.filter(F.size("slots") > 0).filter(agrees)
             .select("_id", ((union - shared).cast("double") / union.cast("double")).alias("distance"))
             .orderBy("distance", "_id").limit(k))
+
+
+def approx_nearest_mllib(profile_tokens: DataFrame, query_tokens: list[str], k: int = config.CANDIDATES_K,
+                         num_tables: int = config.NUM_HASH_TABLES, seed: int = config.MINHASH_SEED,
+                         num_features: int = config.NUM_FEATURES) -> DataFrame:
+    """The same search with Spark ML: binary ``HashingTF`` features and ``MinHashLSH``.
+
+    Profiles without tokens are left out (the hasher rejects empty vectors). Distances are
+    MLlib's Jaccard distances on the hashed vectors; the hash functions differ from
+    ``approx_nearest``, so the candidate sets may differ slightly.
+    """
+    from pyspark.ml.feature import HashingTF, MinHashLSH
+    from pyspark.ml.linalg import Vectors
+
+    from ..functions.hashing import query_vector
+
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True)
+    features = hasher.transform(profile_tokens.filter(F.size("tokens") > 0).select("_id", "tokens"))
+    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_tables, seed=seed).fit(features)
+    key = query_vector(query_tokens, num_features) if query_tokens else Vectors.sparse(num_features, [], [])
+    found = model.approxNearestNeighbors(features, key, k, distCol="distance")
+    return found.select("_id", "distance")

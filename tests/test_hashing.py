@@ -59,3 +59,15 @@ def test_nearest_neighbours_are_exact_for_candidates(spark):
         s = dict(rows)[r._id]
         u = len(set(s) | set(query))
         assert r.distance == (u - len(set(s) & set(query))) / u
+
+
+def test_mllib_search_agrees_on_close_profiles(spark):
+    from skillmatch.operators.similarity import approx_nearest_mllib
+
+    rng = random.Random(5)
+    vocab = [f"skill:t{i}" for i in range(30)]
+    rows = [(i, sorted(rng.sample(vocab, rng.randint(1, 6)))) for i in range(150)]
+    profiles = spark.createDataFrame(rows, "_id long, tokens array<string>")
+    query = rows[0][1]
+    got = {r._id: r.distance for r in approx_nearest_mllib(profiles, query, k=10).collect()}
+    assert got[0] == 0.0 and len(got) <= 10
