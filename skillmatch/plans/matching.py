@@ -119,6 +119,31 @@ def match(stored: DataFrame, valid: DataFrame, key: str = "request_id", method:
     return fanned.select(*cols)
 
 
+def cut_losses(stored: DataFrame, valid: DataFrame, key: str = "request_id",
+               k: int = config.CANDIDATES_K, min_ratio: float = config.MIN_MATCH_RATIO,
+               default_floor: float = config.DEFAULT_MIN_SIMILARITY) -> DataFrame:
+    """Per valid request: pairs reaching its floor, and eligible ones kept or lost by the cut.
+
+    ``candidates`` counts pairs at or above the request's similarity floor; ``eligible_kept``
+    those within the first ``k`` by similarity that pass the GPA, hours and ratio filters;
+    ``eligible_lost`` eligible pairs ranked after ``k``, which the ranking never sees.
+    """
+    profiles = profile_features(stored)
+    distinct, members = _request_groups(valid, key, default_floor)
+    pairs = similarity.similarity_join(profiles, distinct, key="_rep", threshold="threshold",
+                                       profile_columns=("gpa_d", "studying_hours"),
+                                       request_columns=("min_gpa", "min_studying_hours"))
+    ranked = ranking.top_candidates(pairs, key="_rep", k=None, rank_col="_cand")
+    flagged = ranking.eligible(ranked, min_ratio).select("_rep", "_cand")
+    per_rep = (ranked.groupBy("_rep").agg(F.count(F.lit(1)).alias("candidates"))
+               .join(flagged.groupBy("_rep").agg(
+                   F.count(F.when(F.col("_cand") <= k, 1)).alias("eligible_kept"),
+                   F.count(F.when(F.col("_cand") > k, 1)).alias("eligible_lost")), "_rep", "left"))
+    return (members.join(per_rep, "_rep", "left")
+            .select(key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                           for c in ("candidates", "eligible_kept", "eligible_lost")]))
+
+
 def public(matches: DataFrame, key: str = "request_id") -> DataFrame:
     """The match columns without internal helpers."""
     return matches.select(key, *MATCH_OUTPUT)

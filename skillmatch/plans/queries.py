@@ -238,6 +238,11 @@ def match_current_profiles(spark: SparkSession, base: str) -> DataFrame:
     return matching.match(current, valid_requests(spark, base))
 
 
+def match_cut_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Per valid request: pairs over its floor, and eligible profiles kept or lost by the 500 cut."""
+    return matching.cut_losses(stored(spark, base), valid_requests(spark, base))
+
+
 def match_responses(spark: SparkSession, base: str) -> DataFrame:
     """Results shaped as the service returns them."""
     return results.responses(match_top10(spark, base))

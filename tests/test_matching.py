@@ -157,3 +157,17 @@ def test_minhash_candidates_are_a_subset_of_exact(spark):
     joined = matching.match(stored, valid, method=matching.MINHASH_JOIN, default_floor=0.2).collect()
     assert {(r.request_id, r.id, r.rank) for r in approx} == {(r.request_id, r.id, r.rank) for r in joined}
     assert sum(1 for r in approx if (r.request_id, r.id) in exact) >= 0.9 * len(approx)
+
+
+def test_cut_losses_count_eligible_profiles_beyond_the_cut(spark):
+    stored, valid = _random_world(spark, 6)
+    k = 3
+    everything = _brute(spark, stored, valid, k=None, top_n=10_000, floor=0.2)
+    within_cut = _brute(spark, stored, valid, k=k, top_n=10_000, floor=0.2)
+    from skillmatch.plans.matching import cut_losses
+    got = {r.request_id: (r.eligible_kept, r.eligible_lost) for r in cut_losses(stored, valid, k=k, default_floor=0.2).collect()}
+    for rid, (kept, lost) in got.items():
+        n_all = sum(1 for x in everything if x[0] == rid)
+        n_kept = sum(1 for x in within_cut if x[0] == rid)
+        assert (kept, lost) == (n_kept, n_all - n_kept)
+    assert set(got) == {r.request_id for r in valid.collect()}
