@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.shipping import ship_package
-from ..functions.text import CONTROL_AND_SPACE
+from ..functions.text import CONTROL_AND_SPACE, normalize_newlines
 
 OK = "ok"
 TOO_LARGE = "too_large"
@@ -106,8 +106,7 @@ def extract_text(files: DataFrame, decoders: Mapping[str, Callable[[bytes], str]
     decode = F.pandas_udf(_decode_batches(all_decoders), "status string, text string")
     # Only the files Python decodes cross into Python; the others pass a null body.
     df = df.withColumn("_py", decode(F.col("format"), F.when(needs_python, F.col("content"))))
-    txt = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\r\n?", "\n")
-    txt = F.trim(txt, F.lit(CONTROL_AND_SPACE))
+    txt = normalize_newlines(F.make_valid_utf8(F.col("content").cast("string")))
     status = (F.when(too_large, F.lit(TOO_LARGE))
               .when(F.col("format") == "txt", F.lit(OK))
               .when(needs_python, F.col("_py.status"))

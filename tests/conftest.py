@@ -37,7 +37,10 @@ def smallest(tables_root) -> str:
 
 
 def stored_rows(spark, rows):
-    """A stored-profile table from (id, gpa, major, skills, courses, hours, training) tuples."""
+    """A stored-profile table from (id, gpa, major, skills, courses, hours, training) tuples.
+
+    Names and emails are made up for the tests.
+    """
     from skillmatch.schemas import STORED_PROFILE
     full = [(i, f"Name {i}", f"p{i}@example.org", gpa, major, skills, courses, hours, training, None, None)
             for (i, gpa, major, skills, courses, hours, training) in rows]

@@ -22,6 +22,7 @@ def _docx(paragraphs):
 
 def test_formats_and_statuses(spark):
     docx = _docx([("Skills", ":"), ("- A", "")])
+    # Made-up files: a cut-off archive and invalid UTF-8 bytes are corrupted on purpose.
     files = [
         (1, "file:/u/1_a.TXT", b"\xef\xbb\xbfLine 1\r\nLine 2\rEnd \x00 "),
         (2, "file:/u/2_b.rtf", b"{\\rtf1 x}"),

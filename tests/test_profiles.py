@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from skillmatch.operators import profiles as prof
-from skillmatch.schemas import MESSAGE_ENVELOPE, RAW_PROFILE, STORED_PROFILE
+from skillmatch.schemas import RAW_PROFILE, STORED_PROFILE
 from tests.conftest import stored_rows
 
 
@@ -19,6 +19,7 @@ def _raw(spark, rows):
 
 
 def test_typing_rules(spark):
+    # Made-up CSV cells, many deliberately malformed.
     raw = _raw(spark, [
         dict(id=" 12 ", skills='["CPR", "Wound Care", null, ""]', studying_hours="140.0", training="-2.7",
              created_at="1/5/2024", updated_at="12/31/2024 10:00"),

@@ -14,6 +14,7 @@ from skillmatch.sources.messages import Topic, read_messages_batch
 
 
 def _raw(spark):
+    # Made-up profile rows; names and addresses are invented.
     cols = RAW_PROFILE.fieldNames()
     rows = [
         dict(id="2", full_name="B", gender="F", skills='["C++", "Say \\"hi\\""]', created_at="1/2/2024"),

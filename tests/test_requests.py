@@ -14,6 +14,7 @@ def _received(spark, bodies):
 
 
 def test_parse_normalise_validate(spark):
+    # Made-up request bodies, several deliberately malformed.
     bodies = [
         '{"skills": [" SQL ", "sql", "  "], "courses": [], "major": " Nursing ", "minGpa": 3.2, "training": 2.5}',
         '{"minGpa": 3.0}', '{"studyingHours": 120, "skills": []}', '{"skills": "a, b"}', '{"minGpa": "3.0"}',
@@ -33,6 +34,7 @@ def test_parse_normalise_validate(spark):
 
 
 def test_form_fields_and_resolution(spark):
+    # Made-up form fields, some typed wrongly on purpose.
     fields = spark.createDataFrame([
         (1, 0, "skills", "a; b,,c\r\nd"), (1, 1, "training", "3 years"), (1, 2, "minGpa", "three"),
         (1, 3, "major", "  Math  "), (1, 4, "notes", "ignored"),
