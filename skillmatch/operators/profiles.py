@@ -276,15 +276,20 @@ def stale_overwrites(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- serving and tokens
 
+def gpa_value(gpa: Column) -> Column:
+    """A typed GPA as a double: commas become dots, the text is stripped and must be a
+    plain decimal number ('3,45' gives 3.45, '78' gives 78.0; 'n/a', 'NaN', '3.10/4' null)."""
+    text = strip(F.regexp_replace(gpa, ",", "."))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def serving_profiles(stored: DataFrame) -> DataFrame:
     """Profiles as the matcher reads them: text id, numeric GPA, lists under serving names."""
-    gpa = F.regexp_replace(F.col("gpa"), ",", ".")
-    gpa_s = strip(gpa)
     return stored.select(
         F.col("_id").cast("long").alias("_id"),
         F.col("_id").cast("string").alias("id"),
         "full_name", "email", "major",
-        F.when(gpa_s.rlike(DECIMAL_PATTERN), gpa_s.try_cast("double")).alias("gpa_d"),
+        gpa_value(F.col("gpa")).alias("gpa_d"),
         F.col("skills").alias("skills_arr"),
         F.col("courses").alias("courses_arr"),
         "training", "studying_hours",
@@ -302,7 +307,7 @@ __all__ = [
     "type_profile_rows", "profile_row_quarantine", "rows_after", "profiles_after_cursor",
     "publish_batches", "high_water_mark", "encode_messages", "decode_messages",
     "message_quarantine", "clean_messages", "upsert_profiles", "latest_changes",
-    "stale_overwrites", "serving_profiles", "profiles_without_tokens",
+    "stale_overwrites", "gpa_value", "serving_profiles", "profiles_without_tokens",
 ]
 
 

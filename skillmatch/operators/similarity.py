@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.hashing import MERSENNE_PRIME, minhash_coefficients, minhash_of_values, minhash_signature
+from ..functions.hashing import (MERSENNE_PRIME, minhash_coefficients, minhash_of_values, minhash_signature,
+                                 query_vector)
 from .skew import salted_join
 
 
@@ -267,8 +268,6 @@ def approx_nearest_mllib(profile_tokens: DataFrame, query_tokens: list[str], k:
     from pyspark.ml.feature import HashingTF, MinHashLSH
     from pyspark.ml.linalg import Vectors
 
-    from ..functions.hashing import query_vector
-
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True)
     features = hasher.transform(profile_tokens.filter(F.size("tokens") > 0).select("_id", "tokens"))
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_tables, seed=seed).fit(features)

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.hashing import minhash_signature, signatures_agree
-from ..functions.text import DECIMAL_PATTERN, strip
 from ..operators import ranking, requests as req, results, similarity, tokens
-from ..operators.profiles import serving_profiles
+from ..operators.extraction import infer_requests
+from ..operators.profiles import gpa_value, serving_profiles
 from ..schemas import REQUEST_FIELDS
 
 EXACT = "prefix"
@@ -41,11 +41,10 @@ MATCH_OUTPUT = ("rank", "id", "full_name", "email", "major", "gpa_d", "skills_ar
 def profile_features(stored: DataFrame) -> DataFrame:
     """``_id``, ``tokens``, ``gpa_d`` and ``studying_hours`` of every stored profile, in one pass."""
     toks = tokens.token_list(F.col("skills"), F.col("courses"), F.col("major"), F.col("training"))
-    gpa = strip(F.regexp_replace(F.col("gpa"), ",", "."))
     return stored.select(
         F.col("_id").cast("long").alias("_id"),
         F.array_sort(F.array_distinct(toks)).alias("tokens"),
-        F.when(gpa.rlike(DECIMAL_PATTERN), gpa.try_cast("double")).alias("gpa_d"),
+        gpa_value(F.col("gpa")).alias("gpa_d"),
         F.col("studying_hours"),
     )
 
@@ -167,8 +166,6 @@ MISSING_FILE = "missing_file"
 
 def resolve_uploads(fields: DataFrame, files_text: DataFrame) -> DataFrame:
     """Each upload's request from its form or its document, with ``source`` and ``file_status``."""
-    from ..operators.extraction import infer_requests
-
     form = req.form_requests(fields)
     inferred = infer_requests(files_text.select("upload_id", "text"))
     resolved = req.resolve_requests(form, inferred)
