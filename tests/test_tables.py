@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from skillmatch.operators import tokens
 from skillmatch.plans import matching, queries
 
 
-def test_top10_on_tables_equals_brute_force(spark, smallest):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_top10_on_tables_equals_brute_force(spark, tables_root, folder):
+    smallest = os.path.join(tables_root, folder)
+    if not os.path.isdir(smallest):
+        pytest.skip(f"no {folder} tables")
     stored = queries.stored(spark, smallest)
     valid = queries.valid_requests(spark, smallest)
     feats = {r._id: r for r in matching.profile_features(stored).collect()}
