@@ -41,6 +41,25 @@ def read_upload_files(spark: SparkSession, path: str, glob: str | None = None) -
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def upload_id_from_path(path_col: str = "path"):
+    """The upload id at the start of a file name such as ``8300000000001_posting.txt``."""
+    name = F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
+    return F.nullif(F.regexp_extract(name, r"^([0-9]+)", 1), F.lit("")).cast("long")
+
+
+def stream_upload_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files arriving under ``path`` as a stream of uploads with ``upload_id`` from the file name."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return (reader.load(path).withColumnRenamed("modificationTime", "modification_time")
+            .withColumn("upload_id", upload_id_from_path()))
+
+
 def file_format(path_col: str = "path"):
     """The file name's extension after its last dot, lower-cased; '' when there is none."""
     name = F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.matching import answer_requests, answer_uploads
@@ -37,12 +36,6 @@ def match_requests_stream(requests: DataFrame, store, out: str, checkpoint: str,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def upload_id_from_path(path_col: str = "path"):
-    """The upload id at the start of a file name such as ``8300000000001_posting.txt``."""
-    name = F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
-    return F.nullif(F.regexp_extract(name, r"^([0-9]+)", 1), F.lit("")).cast("long")
-
-
 def match_uploads_stream(files: DataFrame, fields: DataFrame, store, out: str, checkpoint: str,
                          trigger: dict | None = None, decoders=None, **options) -> StreamingQuery:
     """Start answering arriving upload files (with ``upload_id``) and their form fields.
