@@ -76,7 +76,7 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], salt_by: list[s
     Hotness is judged on ``hot_on`` (a subset of ``on``, default ``on``): a key is hot when
     it has more than ``hot_rows`` rows in ``big`` or would produce more than ``hot_output``
     joined rows. Its ``big`` rows are split into sub-keys by a hash of ``salt_by`` and its
-    ``small`` rows are copied once per sub-key. ``big_counts`` (``hot_on`` and ``_n``, an
+    ``small`` rows are copied once per sub-key (at most about |big| / |small| sub-keys). ``big_counts`` (``hot_on`` and ``_n``, an
     upper bound of ``big``'s rows per key) saves a pass over ``big``. The hot-key table only
     steers the work, never the result, so it keeps the ``max_hot_keys`` hottest keys and is
     broadcast with that bound.
@@ -86,7 +86,10 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], salt_by: list[s
         big_counts = big.groupBy(*hot_on).agg(F.count(F.lit(1)).alias("_n"))
     small_counts = small.groupBy(*hot_on).agg(F.count(F.lit(1)).alias("_m"))
     load = big_counts.join(small_counts, hot_on).withColumn("_out", F.col("_n") * F.col("_m"))
-    salts = F.greatest(F.ceil(F.col("_n") / F.lit(hot_rows)), F.ceil(F.col("_out") / F.lit(hot_output)))
+    # Each salt copies the key's small-side rows once, so the salts are also capped near
+    # |big| / |small|: the copies never outnumber the big side's own rows for that key.
+    wanted = F.greatest(F.ceil(F.col("_n") / F.lit(hot_rows)), F.ceil(F.col("_out") / F.lit(hot_output)))
+    salts = F.least(wanted, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.col("_m"))))
     hot = (load.filter((F.col("_n") > hot_rows) | (F.col("_out") > hot_output))
            .orderBy(F.desc("_out")).limit(max_hot_keys)
            .select(*hot_on, F.least(salts, F.lit(max_salts)).cast("int").alias("_salts")))
