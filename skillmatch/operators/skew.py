@@ -15,10 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Width of one key range when summing counts in key order. With 32-bit keys this
-# makes at most 4,096 ranges, so the table of range totals has a proven size bound.
+# Width of one key range when summing counts in key order: 2^20 keys for 32-bit keys
+# (at most 4,096 ranges) and 2^44 for 64-bit keys (at most 2^20 ranges), so the table
+# of range totals that is broadcast has a proven size bound either way.
 KEY_RANGE_BITS = 20
+LONG_KEY_RANGE_BITS = 44
 # Sub-groups a key's rows are spread over when numbering them.
 SUB_GROUPS = 4096
 
@@ -33,12 +36,14 @@ def key_offsets(df: DataFrame, key: str) -> DataFrame:
 
 
 def _offsets_from_counts(counts: DataFrame, key: str) -> DataFrame:
-    chunk = F.shiftright(F.col(key).cast("long"), KEY_RANGE_BITS).alias("_chunk")
+    narrow = isinstance(counts.schema[key].dataType, (T.IntegerType, T.ShortType, T.ByteType))
+    bits = KEY_RANGE_BITS if narrow else LONG_KEY_RANGE_BITS
+    chunk = F.shiftright(F.col(key).cast("long"), bits).alias("_chunk")
     counts = counts.withColumn("_chunk", chunk)
     within = Window.partitionBy("_chunk").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before_in_chunk", F.coalesce(F.sum("n").over(within), F.lit(0)))
     totals = counts.groupBy("_chunk").agg(F.sum("n").alias("_chunk_n"))
-    # Range totals: at most 2^(64 - KEY_RANGE_BITS) rows in theory, 4,096 for 32-bit keys.
+    # Range totals: at most 4,096 rows for 32-bit keys, 2^20 for 64-bit keys.
     running = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_chunk_start", F.coalesce(F.sum("_chunk_n").over(running), F.lit(0)))
     return (counts.join(F.broadcast(totals.select("_chunk", "_chunk_start")), "_chunk")

@@ -32,3 +32,14 @@ def test_key_offsets_are_running_counts(spark):
         expected[key] = (n, running)
         running += n
     assert got == expected
+
+
+def test_key_offsets_with_long_keys(spark):
+    ids = [1 << 40, 1 << 40, 3, (1 << 50) + 7, -(1 << 45)]
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = {r.id: (r.n, r.start) for r in key_offsets(df, "id").collect()}
+    running, expected = 0, {}
+    for key in sorted(set(ids)):
+        expected[key] = (ids.count(key), running)
+        running += ids.count(key)
+    assert got == expected
