@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.text import DECIMAL_PATTERN, empty_to_null, is_blank, strip
+from ..functions.text import DECIMAL_PATTERN, empty_to_null, is_blank, strip, truncated_int32
 from ..schemas import MESSAGE_VALUE, PROFILE_FIELDS, STORED_COLUMNS
 from .skew import key_offsets, number_rows
 
@@ -40,12 +40,6 @@ def drop_personal(df: DataFrame, columns: tuple[str, ...] = config.PERSONAL_COLU
 
 # ---------------------------------------------------------------- typing the CSV
 
-def _number_to_int(c: Column) -> Column:
-    """Text read as a decimal number and truncated toward zero, 32-bit, else null."""
-    s = strip(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(38,6)").try_cast("int"))
-
-
 def _json_string_list(c: Column) -> Column:
     """Text read as a JSON array of strings; anything else is null."""
     s = F.trim(c, F.lit(" \t\r\n"))
@@ -72,7 +66,7 @@ def _typed_columns() -> dict[str, Column]:
     for name in PROFILE_FIELDS:
         c = empty_to_null(F.col(name))
         if name in _INT_COLUMNS:
-            c = _number_to_int(c)
+            c = truncated_int32(c)
         elif name in _LIST_COLUMNS:
             c = _json_string_list(c)
         elif name in _DATE_COLUMNS:

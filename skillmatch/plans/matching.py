@@ -143,11 +143,6 @@ def cut_losses(stored: DataFrame, valid: DataFrame, key: str = "request_id",
                            for c in ("candidates", "eligible_kept", "eligible_lost")]))
 
 
-def public(matches: DataFrame, key: str = "request_id") -> DataFrame:
-    """The match columns without internal helpers."""
-    return matches.select(key, *MATCH_OUTPUT)
-
-
 def answer_requests(stored: DataFrame, received: DataFrame, **options) -> DataFrame:
     """The JSON route as a batch: ``request_id``, ``status`` ('ok' or the reject reason), ``response``."""
     validated = prepare_json_requests(received)

@@ -46,3 +46,14 @@ def test_formats_and_statuses(spark):
     assert got[8] == ("txt", "too_large", "")
     with_pdf = extract_text(df, {"pdf": lambda b: "decoded\r\n"})
     assert {r.upload_id: r.text for r in with_pdf.collect()}[5] == "decoded"
+
+
+def test_files_read_where_they_lie(spark, tmp_path):
+    from skillmatch.sources.documents import read_upload_files, upload_id_from_path
+
+    # Made-up posting files.
+    (tmp_path / "7_a.txt").write_bytes(b"Skills:\r\n- A\r\n")
+    (tmp_path / "8_b.docx").write_bytes(_docx([("Major: ", "X")]))
+    files = read_upload_files(spark, str(tmp_path)).withColumn("upload_id", upload_id_from_path())
+    got = {r.upload_id: (r.format, r.status, r.text) for r in extract_text(files).collect()}
+    assert got == {7: ("txt", "ok", "Skills:\n- A"), 8: ("docx", "ok", "Major: X")}
