@@ -333,3 +333,22 @@ PUBLISH_BATCHES_SQL = (
     "SELECT CAST((seq - 1) // 500 + 1 AS BIGINT) AS batch_id, count(*) AS rows, "
     "min(id) AS first_id, max(id) AS last_id FROM numbered GROUP BY 1"
 )
+
+_INT_CELL_SQL = ("CASE WHEN regexp_full_match(" + _STRIP_SQL.format("nullif({0}, '')") + ", " + _DECIMAL_SQL + ") "
+                 "THEN TRY_CAST(trunc(TRY_CAST(" + _STRIP_SQL.format("nullif({0}, '')")
+                 + " AS DECIMAL(38,6))) AS INTEGER) END")
+_LIST_CELL_SQL = (r"CASE WHEN regexp_matches(nullif({0}, ''), '^[ \t\r\n]*\[') AND json_valid({0}) "
+                  "AND json_type({0}) = 'ARRAY' THEN json_extract_string({0}, '$[*]') END")
+_DATE_CELL_SQL = (r"CASE WHEN regexp_full_match(split_part(nullif({0}, ''), ' ', 1), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+                  "THEN CAST(TRY_STRPTIME(split_part({0}, ' ', 1), '%m/%d/%Y') AS DATE) END")
+
+TYPED_PROFILE_ROWS_SQL = (
+    "SELECT * FROM (SELECT "
+    + _INT_CELL_SQL.format("id") + " AS id, nullif(full_name, '') AS full_name, nullif(email, '') AS email, "
+    "nullif(gender, '') AS gender, nullif(address, '') AS address, nullif(birth_date, '') AS birth_date, "
+    "nullif(gpa, '') AS gpa, nullif(major, '') AS major, "
+    + _LIST_CELL_SQL.format("skills") + " AS skills, " + _LIST_CELL_SQL.format("courses") + " AS courses, "
+    + _INT_CELL_SQL.format("studying_hours") + " AS studying_hours, " + _INT_CELL_SQL.format("training")
+    + " AS training, " + _DATE_CELL_SQL.format("created_at") + " AS created_at, "
+    + _DATE_CELL_SQL.format("updated_at") + " AS updated_at FROM profile_rows) WHERE id IS NOT NULL"
+)

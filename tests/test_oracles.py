@@ -22,13 +22,13 @@ def _norm(value):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_query_equals_sql(spark, tables_root, name, scale):
     folder = os.path.join(tables_root, scale)
     con = duckdb.connect()
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    expected = sorted(tuple(_norm(v) for v in row) for row in con.execute(ORACLE_SQL[name]).fetchall())
+    expected = sorted((tuple(_norm(v) for v in row) for row in con.execute(ORACLE_SQL[name]).fetchall()), key=repr)
     got_df = getattr(queries, name)(spark, folder)
-    got = sorted(tuple(_norm(v) for v in row) for row in got_df.collect())
+    got = sorted((tuple(_norm(v) for v in row) for row in got_df.collect()), key=repr)
     assert got == expected
