@@ -352,3 +352,18 @@ TYPED_PROFILE_ROWS_SQL = (
     + " AS training, " + _DATE_CELL_SQL.format("created_at") + " AS created_at, "
     + _DATE_CELL_SQL.format("updated_at") + " AS updated_at FROM profile_rows) WHERE id IS NOT NULL"
 )
+
+_BLANK_SQL = r"({0} IS NULL OR regexp_full_match({0}, '[\x00-\x20]*'))"
+_TYPED_CELL_SQL = {
+    "studying_hours": _INT_CELL_SQL, "training": _INT_CELL_SQL, "skills": _LIST_CELL_SQL,
+    "courses": _LIST_CELL_SQL, "created_at": _DATE_CELL_SQL, "updated_at": _DATE_CELL_SQL,
+}
+_REASON_SQL = {name: "CASE WHEN NOT " + _BLANK_SQL.format(name) + " AND (" + rule.format(name) + ") IS NULL "
+               "THEN 'bad_" + name + "' END" for name, rule in _TYPED_CELL_SQL.items()}
+_REASON_SQL["id"] = "CASE WHEN (" + _INT_CELL_SQL.format("id") + ") IS NULL THEN 'bad_id' END"
+
+PROFILE_ROW_QUARANTINE_SQL = (
+    "SELECT * FROM (SELECT " + ", ".join(PROFILE_FIELDS) + ", list_filter(["
+    + ", ".join(_REASON_SQL[name] for name in sorted(_REASON_SQL))
+    + "], lambda x: x IS NOT NULL) AS reasons FROM profile_rows) WHERE len(reasons) > 0"
+)
