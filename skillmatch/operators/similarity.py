@@ -10,18 +10,23 @@ For a profile's token set P and a request's token list Q (repeats allowed):
 Scores are computed from integer counts, each as one exact division, so equal
 fractions give equal doubles and ties are exact.
 
-Three ways to find the pairs, all as DataFrame joins:
+Tokens are first given dense ``long`` ids by a distributed dictionary, and each set
+becomes a sorted id array, so the joins carry small arrays instead of strings. Ways to
+find the pairs, all as DataFrame joins:
 
-* ``pair_scores`` - every pair sharing a token: explode both sides, join on the token
-  (hot tokens salted), count shared tokens per pair with a map-side partial aggregation.
+* ``pair_scores`` - every pair sharing a token: explode both sides and join on the token
+  id (hot ids salted); a pair is kept only at its smallest shared id and its shared
+  count is the size of the two arrays' intersection, so no aggregation shuffle runs.
 * ``similarity_join`` - every pair with similarity at least a per-request threshold,
   exactly, by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006; Bayardo, Ma and
   Srikant, WWW 2007): tokens are ordered by ascending profile frequency, and two sets
   that reach the threshold must share a token within short prefixes of that order, so
   only rare tokens are joined. Each pair is emitted once, at its first shared prefix
-  token, so no deduplicating shuffle is needed; it is then verified on the full sets.
+  token, and then verified on the full sets.
 * ``minhash_pairs`` - pairs that agree on at least one min-hash value (Broder, 1997),
   the approximate candidate rule, scored exactly.
+* ``approx_nearest`` / ``approx_nearest_mllib`` - the nearest profiles to one query by
+  min-hash candidates on hashed feature slots.
 """
 
 from __future__ import annotations
