@@ -159,11 +159,14 @@ def _message_checks(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     valid_utf8 = F.is_valid_utf8(text)
-    is_object = F.json_object_keys(text).isNotNull()
+    # An object must also end the text: '{"id": 1} junk' is not valid JSON.
+    ends_object = F.trim(text, F.lit(" \t\r\n")).endswith("}")
+    is_object = F.json_object_keys(text).isNotNull() & ends_object
     parsed = F.from_json(text, MESSAGE_VALUE)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~valid_utf8, F.lit("bad_utf8"))
-              .when(~is_object, F.when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+              .when(~is_object, F.when(~F.trim(text, F.lit(" \t\r\n")).startswith("{")
+                                       & F.try_parse_json(text).isNotNull(), F.lit("not_object"))
                     .otherwise(F.lit("bad_json")))
               .when(F.col("_msg").getField("id").isNull(),
                     F.when(F.get_json_object(text, "$.id").isNull(), F.lit("no_id")).otherwise(F.lit("bad_id"))))

@@ -58,7 +58,7 @@ def parse_json_requests(received: DataFrame, id_col: str = "request_id", body_co
     head = F.trim(body, F.lit(" \t\r\n"))
     df = received.withColumn("_j", parsed)
     j = F.col("_j")
-    malformed = (j.isNull() | j.getField("_corrupt_record").isNotNull() | ~head.startswith("{")
+    malformed = (j.isNull() | j.getField("_corrupt_record").isNotNull() | ~head.startswith("{") | ~head.endswith("}")
                  | F.coalesce(F.exists(j.getField("skills"), lambda x: x.isNull()), F.lit(False))
                  | F.coalesce(F.exists(j.getField("courses"), lambda x: x.isNull()), F.lit(False))
                  | _wrong_json_types(body))

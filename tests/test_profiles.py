@@ -96,13 +96,13 @@ def test_decode_and_quarantine_partition_the_topic(spark):
     values = ['{"id": 1, "gpa": 3.45, "training": 2.5, "skills": "a,b", "studying_hours": "12"}',
               None, b"\xc3\x28", "{oops", "[1]", '"text"', "{}", '{"id": null}', '{"id": "1"}',
               '{"id": 99999999999}', '{"id": 1.5}', '{"id": 2, "extra": true, "created_at": "2025-01-02T10:00"}',
-              '{"id": 3, "skills": ["a"']
+              '{"id": 3, "skills": ["a"', '{"id": 4} junk', '  {"id": 5}\n']
     msgs = _messages(spark, values)
     reasons = {r.offset: r.reason for r in prof.message_quarantine(msgs).collect()}
     assert reasons == {1: "null_value", 2: "bad_utf8", 3: "bad_json", 4: "not_object", 5: "not_object",
-                       6: "no_id", 7: "no_id", 8: "bad_id", 9: "bad_id", 10: "bad_id", 12: "bad_json"}
+                       6: "no_id", 7: "no_id", 8: "bad_id", 9: "bad_id", 10: "bad_id", 12: "bad_json", 13: "bad_json"}
     decoded = {r.offset: r for r in prof.decode_messages(msgs).collect()}
-    assert set(decoded) == {0, 11}
+    assert set(decoded) == {0, 11, 14}
     first = decoded[0]
     assert first.gpa == "3.45" and first.training is None and first.skills is None and first.studying_hours is None
     clean = {r.offset: r for r in prof.clean_messages(prof.decode_messages(msgs)).collect()}

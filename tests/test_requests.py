@@ -20,11 +20,12 @@ def test_parse_normalise_validate(spark):
         '{"minGpa": 3.0}', '{"studyingHours": 120, "skills": []}', '{"skills": "a, b"}', '{"minGpa": "3.0"}',
         '[]', 'null', '', '{"major": "a", "major": "b", "unknown": 1}', '{"skills": ["x"',
         '{\n  "courses": ["Anatomy"]\n}', '"text"', '{"major": 12}', '{"skills": ["a", 1]}',
+        '{"major": "x"} trailing',
     ]
     parsed = {r.request_id: r for r in req.parse_json_requests(_received(spark, bodies)).collect()}
     assert parsed[0].training == 2 and parsed[0].min_gpa == 3.2 and parsed[0].skills == [" SQL ", "sql", "  "]
     assert parsed[8].major == "b" and parsed[8].skills == [] and not parsed[8].malformed
-    assert [i for i, r in parsed.items() if r.malformed] == [3, 4, 5, 6, 7, 9, 11, 12, 13]
+    assert [i for i, r in parsed.items() if r.malformed] == [3, 4, 5, 6, 7, 9, 11, 12, 13, 14]
     assert parsed[3].skills is None
     validated = req.validate_requests(req.normalize_requests(req.parse_json_requests(_received(spark, bodies))))
     got = {r.request_id: (r.reject_reason, r.skills, r.major) for r in validated.collect()}
