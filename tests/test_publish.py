@@ -55,3 +55,17 @@ def test_redacted_publish_drops_personal_columns(spark, tmp_path):
     plain = prof.encode_messages(prof.rows_after(prof.type_profile_rows(raw)))
     assert sorted(r.key for r in out) == sorted(r.key for r in plain.collect())
     assert os.path.isdir(str(tmp_path / "c"))
+
+
+def test_failed_write_leaves_the_cursor(spark, tmp_path):
+    import pytest
+
+    raw = _raw(spark)
+    blocked = tmp_path / "not-a-folder"
+    blocked.write_text("a file where the message folder should be")
+    cursor = str(tmp_path / "cursor")
+    with pytest.raises(Exception):
+        publish_increment(spark, raw, Topic.folder(str(blocked)), cursor)
+    assert read_cursor(spark, cursor) == 0
+    ok = publish_increment(spark, raw, Topic.folder(str(tmp_path / "topic")), cursor).collect()
+    assert len(ok) == 3 and read_cursor(spark, cursor) == 2
