@@ -54,3 +54,20 @@ def test_upload_answers_cover_both_tables(spark, smallest):
     ids = (spark.read.parquet(f"{smallest}/upload_fields.parquet").select("upload_id")
            .union(spark.read.parquet(f"{smallest}/upload_files.parquet").select("upload_id")).distinct())
     assert answers.count() == ids.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stale_overwrites_equal_a_sequential_replay(spark, tables_root, folder):
+    base = os.path.join(tables_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    current = {r._id: r.updated_at for r in queries.stored(spark, base).select("_id", "updated_at").collect()}
+    messages = queries.cleaned_messages(spark, base).select("_id", "partition", "offset", "updated_at").collect()
+    expected = set()
+    for m in sorted(messages, key=lambda r: (r._id, r.offset, r.partition)):
+        previous = current.get(m._id)
+        if m.updated_at is not None and previous is not None and m.updated_at < previous:
+            expected.add((m._id, m.partition, m.offset, m.updated_at, previous))
+        current[m._id] = m.updated_at
+    got = {tuple(r) for r in queries.stale_message_overwrites(spark, base).collect()}
+    assert got == expected
