@@ -71,3 +71,18 @@ def test_stale_overwrites_equal_a_sequential_replay(spark, tables_root, folder):
         current[m._id] = m.updated_at
     got = {tuple(r) for r in queries.stale_message_overwrites(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_upsert_equals_a_sequential_replay(spark, tables_root, folder):
+    from skillmatch.schemas import STORED_COLUMNS
+
+    base = os.path.join(tables_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    store = {r["_id"]: tuple(r[c] for c in STORED_COLUMNS) for r in queries.stored(spark, base).collect()}
+    messages = queries.cleaned_messages(spark, base).collect()
+    for m in sorted(messages, key=lambda r: (r["offset"], r["partition"])):
+        store[m["_id"]] = tuple(m[c] for c in STORED_COLUMNS)
+    got = {r["_id"]: tuple(r[c] for c in STORED_COLUMNS) for r in queries.upsert_profile_changes(spark, base).collect()}
+    assert got == store
