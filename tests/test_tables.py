@@ -86,3 +86,15 @@ def test_upsert_equals_a_sequential_replay(spark, tables_root, folder):
         store[m["_id"]] = tuple(m[c] for c in STORED_COLUMNS)
     got = {r["_id"]: tuple(r[c] for c in STORED_COLUMNS) for r in queries.upsert_profile_changes(spark, base).collect()}
     assert got == store
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_positions_follow_id_order(spark, tables_root, folder):
+    base = os.path.join(tables_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    rows = queries.profiles_after_cursor(spark, base).select("id", "seq").collect()
+    assert sorted(r.seq for r in rows) == list(range(1, len(rows) + 1))
+    ids_by_seq = [r.id for r in sorted(rows, key=lambda r: r.seq)]
+    assert ids_by_seq == sorted(ids_by_seq) and min(ids_by_seq) > 0
+    assert len(rows) == queries.typed_rows(spark, base).filter(F.col("id") > 0).count()
