@@ -98,3 +98,12 @@ def test_positions_follow_id_order(spark, tables_root, folder):
     ids_by_seq = [r.id for r in sorted(rows, key=lambda r: r.seq)]
     assert ids_by_seq == sorted(ids_by_seq) and min(ids_by_seq) > 0
     assert len(rows) == queries.typed_rows(spark, base).filter(F.col("id") > 0).count()
+
+
+def test_retried_bodies_get_equal_answers(spark, smallest):
+    answers = queries.match_json_requests(spark, smallest)
+    received = spark.read.parquet(f"{smallest}/match_requests.parquet").select("request_id", "body")
+    by_body = {}
+    for r in received.join(answers, "request_id").collect():
+        by_body.setdefault(r.body, set()).add((r.status, r.response))
+    assert all(len(v) == 1 for v in by_body.values())
