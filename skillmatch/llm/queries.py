@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, exact_dedup, mixing, personal_data, secret_scan, token_shards
+from . import (decontamination, exact_dedup, jaccard_join, mixing, personal_data, quality, repeated_passages, secret_scan,
+               token_shards, toxicity)
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -54,3 +55,23 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data found in each document."""
     return personal_data.scan_personal_data(read_table(spark, base_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.similar_groups(read_table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity.score_toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the passages that stand elsewhere too."""
+    return repeated_passages.remove_repeated(read_table(spark, base_dir, "documents"))

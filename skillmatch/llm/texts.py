@@ -79,10 +79,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and for each row the number of words before it."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~IS_SPACE[data]
+    solid[1:-1] = ~separators[data]
     starts = solid[1:-1] & ~solid[:-2]
     ends = solid[1:-1] & ~solid[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]

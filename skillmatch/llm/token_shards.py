@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+import types
 import zlib
 from collections.abc import Iterator
 
@@ -39,8 +41,8 @@ MAGIC = b"IDSHARD1"
 END_ID = 2
 # Characters of text per shard, on average.
 SHARD_CHARS = 32 << 20
-# Distinct words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+# Distinct words whose ids a worker process remembers before it starts afresh.
+CACHED_WORDS = 1_500_000
 READ_IDS = 4 << 20
 MANIFEST = "shard int, path string, first_id long, last_id long, documents long, ids long"
 
@@ -62,7 +64,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
+        # Worker processes outlive tasks, so the words live on a module that only this process has.
+        kept = sys.modules.setdefault("_encoded_words", types.ModuleType("_encoded_words"))
+        self.known: dict[str, bytes] = kept.__dict__.setdefault(f"words_{zlib.crc32(tokenizer_json.encode()):08x}", {})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the batch, ``end_id`` after each text, and the number of ids per text."""
