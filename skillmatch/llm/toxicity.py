@@ -99,6 +99,12 @@ def run_network(net: dict[str, np.ndarray], inputs: np.ndarray, keep: bool = Fal
     return (logits, states, focus, pooled, kept) if keep else logits
 
 
+def window_logits(net: dict[str, np.ndarray], windows: np.ndarray) -> np.ndarray:
+    """Logits of any number of windows (window, word, input), a few thousand at a time."""
+    parts = [run_network(net, windows[i:i + 4096].transpose(1, 0, 2)) for i in range(0, len(windows), 4096)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.float32)
+
+
 def network_slopes(net: dict[str, np.ndarray], inputs: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean logistic loss, by back-propagation through attention and time."""
     logits, states, focus, pooled, kept = run_network(net, inputs, keep=True)
@@ -168,7 +174,7 @@ class ToxicityModel:
                 self.net[name] = (self.net[name] - 0.02 * rise).astype(np.float32)
         if len(best):
             highest = np.full(len(labels), -np.inf)
-            np.maximum.at(highest, owners, run_network(self.net, windows.transpose(1, 0, 2)))
+            np.maximum.at(highest, owners, window_logits(self.net, windows))
             self.scale = fit_logistic(highest, labels)
 
     def _windows(self, texts: pa.Array):
@@ -197,7 +203,7 @@ class ToxicityModel:
         for windows, owners in self._windows(texts):
             if len(owners):
                 first = np.flatnonzero(np.diff(owners, prepend=-1))
-                best[owners[first]] = np.maximum.reduceat(run_network(self.net, windows.transpose(1, 0, 2)), first)
+                best[owners[first]] = np.maximum.reduceat(window_logits(self.net, windows), first)
         return best
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
