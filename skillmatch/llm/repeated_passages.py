@@ -105,11 +105,18 @@ def sort_suffixes(data: np.ndarray) -> np.ndarray:
     order = np.flatnonzero(early)
     order = order[np.argsort(words[order], kind="stable")]
     group = np.cumsum(np.diff(words[order], prepend=words[order][:1]) != 0)
+    # Tied suffixes whose first 200 bytes have one hash are equal there and need no more sorting.
+    powers = Powers()
+    places = np.arange(n)
+    whole = span_hashes(prefix_hashes(data, BYTE_CODES, powers), places, np.minimum(places + LENGTH, n), powers)
+    tied = np.arange(len(order))
     for depth in range(8, LENGTH, 8):
-        same = np.diff(group) == 0
-        tied = np.flatnonzero(np.append(same, False) | np.concatenate([[False], same]))
-        if not len(tied):
+        differs = (np.diff(group[tied]) == 0) & (np.diff(whole[order[tied]]) != 0)
+        first = np.flatnonzero(np.diff(group[tied], prepend=-1))
+        if not differs.any():
             break
+        uneven = np.logical_or.reduceat(np.concatenate([[False], differs]), first)
+        tied = tied[np.repeat(uneven, np.diff(np.append(first, len(tied))))]
         part = order[tied]
         key = words[part + depth]
         by = np.lexsort((key, group[tied]))
@@ -260,24 +267,30 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranges = _sorted_blocks(parts.join(hot, "anchor", "left_anti")).union(_split_by_window(parts.join(hot, "anchor")))
     ranges = kinds.filter("n = 1").join(ranges, ["anchor", "content"]).select("anchor", "content", "ranges").union(
         kinds.filter("n > 1").select("anchor", "content", F.array(F.lit(0), F.col("one.windows").cast("int"))))
+    # Begins and ends of the bytes to remove, in turn: a run of windows covers 199 bytes more than its length.
+    covered = F.transform("ranges", lambda at, i: (F.col("start") + at + F.when(i % 2 == 1, LENGTH - 1).otherwise(0)).cast("int"))
     marks = (shared.join(ranges.filter(F.size("ranges") > 0), ["anchor", "content"])
-             .groupBy("id", "version").agg(F.collect_set(F.struct("start", "ranges")).alias("marks")))
+             .groupBy("id", "version").agg(F.flatten(F.collect_list(covered)).alias("marks")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, value, marked in zip(*[column.to_pylist() for column in batch.columns]):
-                data = np.frombuffer(value.encode(), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int32)
-                for mark in marked or ():
-                    edges[mark["start"] + np.array(mark["ranges"][::2])] += 1
-                    np.subtract.at(edges, mark["start"] + np.array(mark["ranges"][1::2]) + LENGTH - 1, 1)
-                gone = np.cumsum(edges[:-1]) > 0
-                kept = data[~gone].tobytes()
-                rows.append((key, len(data), int(gone.sum()), len(_ranges(gone)) // 2, hashlib.sha256(kept).hexdigest(), kept))
-            columns = list(zip(*rows)) or [()] * 6
-            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns[:4]], pa.array(columns[4], pa.string()),
-                                              *([pa.array(columns[5], pa.binary())] if with_text else [])], names)
+            marked = batch.column(2).fill_null([])
+            at, edges = marked.offsets.to_numpy(), marked.values.to_numpy()
+            for first, data, offsets in text_chunks(batch.column(1)):
+                rows = len(offsets) - 1
+                mine = edges[at[first]:at[first + rows]] + np.repeat(offsets[:-1] + np.arange(rows), np.diff(at[first:first + rows + 1]))
+                # One more place per row keeps a text's last end apart from the next one's first begin.
+                depth = np.cumsum(np.bincount(mine[::2], minlength=len(data) + rows) - np.bincount(mine[1::2], minlength=len(data) + rows))
+                begins, ends = offsets[:-1] + np.arange(rows), offsets[1:] + np.arange(rows)
+                gone = depth > 0
+                results = []
+                for a, b, c, d in zip(begins.tolist(), ends.tolist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+                    lost = gone[a:b]
+                    kept = (data[c:d][~lost] if lost.any() else data[c:d]).tobytes()
+                    results.append((d - c, int(lost.sum()), int(lost[:1].sum() + (lost[1:] > lost[:-1]).sum()), hashlib.sha256(kept).hexdigest(), kept))
+                columns = list(zip(*results))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, rows), *[pa.array(c, pa.int64()) for c in columns[:3]],
+                                                  pa.array(columns[3], pa.string()), *([pa.array(columns[4], pa.binary())] if with_text else [])], names)
 
     names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if with_text else [])]
     return (texts.join(marks, ["id", "version"], "left").select("given", "text", "marks")
