@@ -156,7 +156,7 @@ def sort_suffixes(data: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Whether each suffix of ``order`` shares its first 200 bytes with the one before it."""
+    """Whether each suffix of ``order``, all of 200 bytes or more, shares these with the one before it."""
     words = np.concatenate([_words(data), np.zeros(LENGTH, np.uint64)])
     same = np.arange(1, len(order))
     for depth in range(0, LENGTH, 8):
