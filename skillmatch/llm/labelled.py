@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +50,9 @@ def score_column(docs: DataFrame, model: Callable[[pa.Array], np.ndarray], text_
     ship_package()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value(pa.array(texts, pa.large_string(), from_pandas=True)))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value(texts), pa.float64())
 
     return score(F.col(text_col).cast("string"))
 

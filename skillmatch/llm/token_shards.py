@@ -42,7 +42,7 @@ END_ID = 2
 # Characters of text per shard, on average.
 SHARD_CHARS = 32 << 20
 # Distinct words whose ids a worker process remembers before it starts afresh.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 600_000
 READ_IDS = 4 << 20
 MANIFEST = "shard int, path string, first_id long, last_id long, documents long, ids long"
 
