@@ -63,8 +63,9 @@ def truncated_int32(c: Column) -> Column:
     '12.0' and ' 12 ' give 12; 'abc', 'NaN', 'Infinity' and '99999999999' give null.
     """
     s = strip(c)
-    as_decimal = s.try_cast("decimal(38,6)")
-    return F.when(s.rlike(DECIMAL_PATTERN), as_decimal.try_cast("int"))
+    whole = F.regexp_extract(s, r"^([+-]?[0-9]*)", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    return F.when(s.rlike(DECIMAL_PATTERN), whole.try_cast("int"))
 
 
 def split_list(c: Column, separators: str = r"[,;\n]") -> Column:

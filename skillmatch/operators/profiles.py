@@ -21,6 +21,11 @@ US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # An ISO date at the start of the text, alone or followed by a space or 'T' and anything.
 ISO_DATE_PREFIX_PATTERN = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T].*)?$"
 
+# A whole text that is a JSON array of double-quoted strings and nulls. Quantifiers are
+# possessive, so long lists are matched without backtracking.
+_JSON_ITEM = r'(?>"[^"\\]*+(?>\\.[^"\\]*+)*+"|null)'
+JSON_STRING_ARRAY_PATTERN = rf"(?s)^[ \t\r\n]*+\[[ \t\r\n]*+(?>{_JSON_ITEM}[ \t\r\n]*+(?>,[ \t\r\n]*+{_JSON_ITEM}[ \t\r\n]*+)*+)?+\][ \t\r\n]*+$"
+
 _INT_COLUMNS = ("id", "studying_hours", "training")
 _LIST_COLUMNS = ("skills", "courses")
 _DATE_COLUMNS = ("created_at", "updated_at")
@@ -41,9 +46,8 @@ def drop_personal(df: DataFrame, columns: tuple[str, ...] = config.PERSONAL_COLU
 # ---------------------------------------------------------------- typing the CSV
 
 def _json_string_list(c: Column) -> Column:
-    """Text read as a JSON array of strings; anything else is null."""
-    s = F.trim(c, F.lit(" \t\r\n"))
-    return F.when(s.startswith("["), F.from_json(c, "array<string>"))
+    """Text read as a JSON array of strings (or nulls); anything else is null."""
+    return F.when(c.rlike(JSON_STRING_ARRAY_PATTERN), F.from_json(c, "array<string>"))
 
 
 def _us_date(c: Column) -> Column:

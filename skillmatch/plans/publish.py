@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from .. import config
 from ..operators import profiles as prof
 from ..sources.messages import Topic, write_messages
+from ..sources.tables import path_exists
 
 
 def read_cursor(spark: SparkSession, cursor_dir: str) -> int:
     """The saved cursor, or 0 when none is saved."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(cursor_dir)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, cursor_dir):
         return 0
     latest = spark.read.parquet(cursor_dir).orderBy(F.desc("committed_at"), F.desc("commit_id")).first()
     return 0 if latest is None else int(latest["cursor"])
@@ -53,7 +52,8 @@ def publish_increment(spark: SparkSession, raw_rows: DataFrame, topic: Topic, cu
     batch_id = (F.floor((F.col("seq") - 1) / F.lit(batch_size)) + 1).cast("long")
     messages = (prof.encode_messages(selected, drop_columns, keep=("seq",))
                 .withColumn("batch_id", batch_id).orderBy("seq"))
-    write_messages(messages, topic, batch_column="batch_id")
-    new_cursor = int(prof.high_water_mark(typed, cursor).first()["new_cursor"])
+    write_messages(messages, topic, position_column="seq", batch_column="batch_id")
+    # Of the rows written, not of the source, which may have grown meanwhile.
+    new_cursor = int(selected.agg(F.max("id")).first()[0] or cursor)
     save_cursor(spark, cursor_dir, new_cursor)
     return messages.select("id", "key", "value", F.lit(new_cursor).cast("int").alias("new_cursor"))

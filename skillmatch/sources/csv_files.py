@@ -14,15 +14,24 @@ from ..schemas import RAW_PROFILE
 
 
 def read_profile_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Raw profile rows from CSV files under ``path`` (all 14 columns as strings)."""
+    """Raw profile rows from CSV files under ``path`` (all 14 columns as strings).
+
+    Columns are found by their names in the header, whatever their order; a column that the
+    header lacks is null, and others are left out.
+    """
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-           .option("multiLine", str(multiline).lower()).option("mode", "PERMISSIVE")
-           .schema(RAW_PROFILE).csv(path))
-    return raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
+           .option("multiLine", str(multiline).lower()).option("mode", "PERMISSIVE").csv(path))
+    present = {name.strip().lower(): name for name in raw.columns}
+    return raw.select(*[(F.nullif(F.col(f"`{present[c]}`"), F.lit("")) if c in present else F.lit(None).cast("string")).alias(c)
+                        for c in RAW_PROFILE.fieldNames()])
 
 
 def write_profile_csv(rows: DataFrame, path: str) -> None:
-    """Write raw profile rows as CSV: header, every non-null cell quoted, inner quotes doubled."""
+    """Write raw profile rows as CSV: header, every non-null cell quoted, inner quotes doubled.
+
+    White space at the ends of a cell is kept.
+    """
     (rows.select(*RAW_PROFILE.fieldNames()).write.mode("errorifexists")
      .option("header", "true").option("quoteAll", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", None).option("emptyValue", '""').csv(path))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from skillmatch import config
 from skillmatch.operators import profiles as prof
 from skillmatch.plans.publish import publish_increment, read_cursor
-from skillmatch.schemas import RAW_PROFILE
+from skillmatch.schemas import RAW_PROFILE, STORED_PROFILE
 from skillmatch.sources.csv_files import read_profile_csv, write_profile_csv
 from skillmatch.sources.messages import Topic, read_messages_batch
 
@@ -69,3 +71,50 @@ def test_failed_write_leaves_the_cursor(spark, tmp_path):
     assert read_cursor(spark, cursor) == 0
     ok = publish_increment(spark, raw, Topic.folder(str(tmp_path / "topic")), cursor).collect()
     assert len(ok) == 3 and read_cursor(spark, cursor) == 2
+
+
+def test_published_edits_reach_the_store(spark, tmp_path):
+    """Each publish goes on from the last one's offsets, so the latest edit of a profile wins."""
+    from skillmatch.sources.store import FolderStore
+
+    topic, base = Topic.folder(str(tmp_path / "topic")), str(tmp_path / "base")
+    spark.createDataFrame([(1, "stored")], "_id long, full_name string").select(
+        "_id", "full_name", *[F.lit(None).cast(f.dataType).alias(f.name) for f in STORED_PROFILE.fields if f.name not in ("_id", "full_name")]
+    ).write.parquet(base)
+    store = FolderStore(spark, str(tmp_path / "store"), base=base)
+    cols = RAW_PROFILE.fieldNames()
+    for n, name in enumerate(("edited", "edited again")):
+        # Made-up rows; a new cursor folder sends the same id once more.
+        raw = spark.createDataFrame([tuple({"id": i, "full_name": name}.get(c) for c in cols) for i in ("1", "2")], RAW_PROFILE)
+        publish_increment(spark, raw, topic, str(tmp_path / f"cursor-{n}"))
+        changes = prof.clean_messages(prof.decode_messages(read_messages_batch(spark, topic)))
+        store.write_batch(changes, n)
+        assert {r["_id"]: r["full_name"] for r in store.read_current().collect()} == {1: name, 2: name}
+    assert sorted(r.offset for r in read_messages_batch(spark, topic).collect()) == [0, 1, 2, 3]
+
+
+def test_csv_keeps_outer_blanks_and_finds_columns_by_name(spark, tmp_path):
+    cols = RAW_PROFILE.fieldNames()
+    raw = spark.createDataFrame([tuple({"id": " 7 ", "full_name": "  A\t", "email": "a@example.org "}.get(c) for c in cols)], RAW_PROFILE)
+    write_profile_csv(raw, str(tmp_path / "csv"))
+    assert read_profile_csv(spark, str(tmp_path / "csv")).collect() == raw.collect()
+    (tmp_path / "other.csv").write_text('email,id,extra,full_name\ne@example.org,3,x,"C, D"\n')
+    row = read_profile_csv(spark, str(tmp_path / "other.csv")).first()
+    assert (row.id, row.full_name, row.email, row.gpa) == ("3", "C, D", "e@example.org", None)
+
+
+def test_uncommitted_changes_are_not_read(spark, tmp_path):
+    from skillmatch.sources.store import FolderStore
+
+    store = FolderStore(spark, str(tmp_path / "store"))
+    (tmp_path / "store" / "changes" / "batch_id=0" / "_temporary").mkdir(parents=True)
+    assert store.version() == () and store.read_current().count() == 0
+
+
+def test_strict_numbers_and_lists(spark):
+    cols = RAW_PROFILE.fieldNames()
+    lists = ["[1,2]", "['a']", '["a"] junk', '["a", null, "b\\"c"]', " [] ", '["a"', '["a",]']
+    raw = spark.createDataFrame([tuple({"id": "140.9999999", "skills": s}.get(c) for c in cols) for s in lists], RAW_PROFILE)
+    got = prof.type_profile_rows(raw).collect()
+    assert {r.id for r in got} == {140}
+    assert sorted(map(str, (r.skills for r in got))) == sorted(map(str, [None, None, None, ["a", None, 'b"c'], [], None, None]))
