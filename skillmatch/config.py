@@ -17,9 +17,8 @@ MIN_MATCH_RATIO = 0.5
 # Inclusive similarity floor when the request gives none.
 DEFAULT_MIN_SIMILARITY = 0.70
 
-# Slots of the binary hashed feature vector and the seed of its hash.
+# Slots of the binary hashed feature vector.
 NUM_FEATURES = 1 << 18
-FEATURE_HASH_SEED = 42
 # Min-hash tables used for approximate candidate search.
 NUM_HASH_TABLES = 10
 MINHASH_SEED = 2024
@@ -28,8 +27,6 @@ MINHASH_SEED = 2024
 PUBLISH_BATCH_SIZE = 500
 # Largest accepted upload, in bytes (15 MiB).
 MAX_UPLOAD_BYTES = 15 * 1024 * 1024
-# Largest unzipped document part read from a .docx archive, in bytes.
-MAX_DOCX_XML_BYTES = 64 * 1024 * 1024
 
 # Scores closer than this are treated as equal when compared with a threshold.
 SCORE_EPSILON = 1e-12

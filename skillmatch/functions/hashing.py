@@ -1,10 +1,7 @@
 """Hashes of tokens: feature slots and min-hash signatures.
 
-* Feature slots use the 32-bit MurmurHash3 (x86 variant) of a token's UTF-8 bytes with
-  seed 42, reduced to ``num_features`` slots by non-negative remainder, as the binary
-  hashed feature vectors of the approximate matcher expect. Spark's SQL ``hash()`` mixes
-  trailing bytes differently, so the standard hash is computed in an Arrow-batched
-  pandas UDF over each row's token list.
+* Feature slots are those of Spark's own feature hashing (``HashingTF``), as the binary
+  hashed feature vectors of the approximate matcher expect.
 * Min-hash signatures use h_j(x) = (a_j * x + b_j) mod p with p = 2^31 - 1, where x is a
   31-bit base hash of the token (the first 8 hex digits of its MD5, modulo p) and the
   coefficients come from a seeded generator. They are plain Spark expressions.
@@ -14,73 +11,32 @@ from __future__ import annotations
 
 import random
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from .shipping import ship_package
 
 MERSENNE_PRIME = (1 << 31) - 1
 
 
-def murmur3_32(data: bytes, seed: int = config.FEATURE_HASH_SEED) -> int:
-    """Standard MurmurHash3 x86 32-bit hash of ``data``, as a signed 32-bit int."""
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & 0xFFFFFFFF
-    n = len(data)
-    body = n - n % 4
-    for i in range(0, body, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
-        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
-    tail = data[body:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
-    h ^= h >> 16
-    return h - (1 << 32) if h >= (1 << 31) else h
-
-
-def token_slot(token: str, num_features: int = config.NUM_FEATURES) -> int:
-    """The feature slot of one token."""
-    return murmur3_32(token.encode("utf-8")) % num_features
+def feature_hashing(num_features: int = config.NUM_FEATURES) -> HashingTF:
+    """Spark's feature hashing of a token list into a binary vector."""
+    return HashingTF(numFeatures=num_features, binary=True, inputCol="_tokens", outputCol="_vector")
 
 
-def slot_set(tokens, num_features: int = config.NUM_FEATURES) -> list[int]:
-    """Distinct slots of a token list, ascending."""
-    return sorted({token_slot(t, num_features) for t in tokens})
-
-
-def feature_slots(tokens: Column, num_features: int = config.NUM_FEATURES) -> Column:
-    """Distinct feature slots of each row's tokens, ascending, as ``array<int>``."""
-    ship_package()
+def with_feature_slots(df: DataFrame, tokens: str = "tokens", name: str = "slots",
+                       num_features: int = config.NUM_FEATURES) -> DataFrame:
+    """``df`` with the distinct feature slots of each row's tokens, ascending; null lists have none."""
+    hashed = feature_hashing(num_features).transform(
+        df.withColumn("_tokens", F.coalesce(F.col(tokens), F.array().cast("array<string>"))))
+    return hashed.withColumn(name, F.unwrap_udt("_vector").getField("indices")).drop("_tokens", "_vector")
 
-    @F.pandas_udf("array<int>")
-    def slots(batch: pd.Series) -> pd.Series:
-        cache: dict[str, int] = {}
 
-        def one(token: str) -> int:
-            slot = cache.get(token)
-            if slot is None:
-                slot = cache[token] = token_slot(token, num_features)
-            return slot
-
-        return batch.map(lambda ts: None if ts is None else sorted({one(t) for t in ts}))
-
-    return slots(tokens)
+def slot_set(tokens, num_features: int = config.NUM_FEATURES) -> list[int]:
+    """Distinct feature slots of one token list, ascending."""
+    hashing = feature_hashing(num_features)
+    return sorted({hashing.indexOf(token) for token in tokens})
 
 
 def minhash_coefficients(num_tables: int = config.NUM_HASH_TABLES,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.hashing import feature_slots
+from ..functions.hashing import with_feature_slots
 from ..operators import extraction, profiles as prof, requests as req, results, similarity, tokens
 from ..operators.ranking import nearest_by_descending_floors
 from ..session import checkpoint_root
@@ -147,7 +147,7 @@ def minhash_signatures(spark: SparkSession, base: str) -> DataFrame:
 def hashed_token_features(spark: SparkSession, base: str) -> DataFrame:
     """Feature slots (of 262,144) of each profile's tokens."""
     toks = tokens.profile_tokens(stored(spark, base)).filter(F.size("tokens") > 0)
-    return toks.select("_id", feature_slots(F.col("tokens")).alias("slots"))
+    return with_feature_slots(toks).select("_id", "slots")
 
 
 # ---------------------------------------------------------------- requests

@@ -7,7 +7,7 @@ import random
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from skillmatch.functions.hashing import feature_slots, minhash_signature, token_slot
+from skillmatch.functions.hashing import minhash_signature, slot_set, with_feature_slots
 from skillmatch.operators.similarity import approx_nearest
 
 TOKENS = ["skill:cpr", "course:advanced_patient_care", "major:nursing", "training:3", "a", "ab", "abc",
@@ -18,8 +18,8 @@ def test_slots_equal_spark_ml_feature_hashing(spark):
     htf = HashingTF(numFeatures=1 << 18, binary=True, inputCol="t", outputCol="v")
     df = spark.createDataFrame([([t],) for t in TOKENS], "t array<string>")
     expected = [int(r.v.indices[0]) for r in htf.transform(df).collect()]
-    assert [token_slot(t) for t in TOKENS] == expected
-    got = df.select(feature_slots(F.col("t")).alias("s")).collect()
+    assert [slot_set([t]) for t in TOKENS] == [[e] for e in expected]
+    got = with_feature_slots(df, "t", "s").collect()
     assert [r.s[0] for r in got] == expected
 
 
