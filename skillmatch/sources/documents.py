@@ -66,19 +66,32 @@ def file_format(path_col: str = "path"):
     return F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
 
 
-def docx_text(content: bytes, max_xml_bytes: int = config.MAX_DOCX_XML_BYTES) -> str:
-    """Text of a .docx body: each paragraph's runs joined, each paragraph ending in a line feed."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        info = archive.getinfo("word/document.xml")
-        if info.file_size > max_xml_bytes:
-            raise ValueError("document part too large")
-        xml = archive.read(info)
-    root = ElementTree.fromstring(xml)
-    out = []
-    for paragraph in root.iter(_WORD_NS + "p"):
-        out.append("".join(t.text or "" for t in paragraph.iter(_WORD_NS + "t")))
-        out.append("\n")
-    return "".join(out)
+def docx_text(content: bytes) -> str:
+    """Text of a .docx body: each paragraph's runs joined, each paragraph ending in a line feed.
+
+    The body is parsed as a stream and parsed elements are let go, so its size is no limit. A
+    paragraph inside another (a text box) counts for both.
+    """
+    paragraphs: list[list[str]] = []
+    open_paragraphs: list[list[str]] = []
+    parents: list[ElementTree.Element] = []
+    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open("word/document.xml") as part:
+        for event, element in ElementTree.iterparse(part, events=("start", "end")):
+            if event == "start":
+                parents.append(element)
+                if element.tag == _WORD_NS + "p":
+                    open_paragraphs.append([])
+                    paragraphs.append(open_paragraphs[-1])
+                continue
+            parents.pop()
+            if element.tag == _WORD_NS + "t":
+                for paragraph in open_paragraphs:
+                    paragraph.append(element.text or "")
+            elif element.tag == _WORD_NS + "p":
+                open_paragraphs.pop()
+            if parents:
+                parents[-1].remove(element)
+    return "".join("".join(paragraph) + "\n" for paragraph in paragraphs)
 
 
 def _finish(text: str) -> str:

@@ -10,6 +10,7 @@ misses none, and a replayed batch rewrites the same answers.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,18 +37,19 @@ def match_requests_stream(requests: DataFrame, store, out: str, checkpoint: str,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def match_uploads_stream(files: DataFrame, fields: DataFrame, store, out: str, checkpoint: str,
+def match_uploads_stream(files: DataFrame, fields: Callable[[], DataFrame], store, out: str, checkpoint: str,
                          trigger: dict | None = None, decoders=None, **options) -> StreamingQuery:
     """Start answering arriving upload files (with ``upload_id``) and their form fields.
 
-    ``fields`` is a batch table looked up by ``upload_id`` for each micro-batch.
+    ``fields`` is called in every micro-batch and returns the form fields as they are then;
+    they are looked up by ``upload_id``.
     """
 
     snapshots = StoreSnapshots(store)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         texts = extract_text(batch, decoders).select("upload_id", "path", "format", "status", "text")
-        batch_fields = fields.join(batch.select("upload_id").distinct(), "upload_id", "left_semi")
+        batch_fields = fields().join(batch.select("upload_id").distinct(), "upload_id", "left_semi")
         _write_answers(answer_uploads(snapshots.current(), batch_fields, texts, **options), out, batch_id)
 
     writer = files.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)

@@ -57,3 +57,20 @@ def test_files_read_where_they_lie(spark, tmp_path):
     files = read_upload_files(spark, str(tmp_path)).withColumn("upload_id", upload_id_from_path())
     got = {r.upload_id: (r.format, r.status, r.text) for r in extract_text(files).collect()}
     assert got == {7: ("txt", "ok", "Skills:\n- A"), 8: ("docx", "ok", "Major: X")}
+
+
+def test_docx_of_any_size_is_read():
+    """A small archive whose body unzips to more than 64 MiB, with a text box inside a paragraph."""
+    import io
+    import zipfile
+
+    from skillmatch.sources.documents import docx_text
+
+    space = 'xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main"'
+    filler = "<w:p><w:r><w:t>" + "x" * 1_000_000 + "</w:t></w:r></w:p>"
+    body = f"<w:document {space}><w:body><w:p><w:t>a</w:t><w:p><w:t>b</w:t></w:p><w:t>c</w:t></w:p>{filler * 70}</w:body></w:document>"
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("word/document.xml", body)
+    text = docx_text(file.getvalue())
+    assert text.startswith("abc\nb\nxxx") and len(text) == 6 + 70 * 1_000_001
