@@ -34,6 +34,8 @@ MIN_FREQUENCY = 32
 COUNTED_TOGETHER = 4_000_000
 # Ids up to which a list of documents is broadcast; longer lists are joined by shuffling.
 BROADCAST_IDS = 2_000_000
+# Hash classes in which a set's shingles are counted, to rule out pairs without reading texts.
+CLASSES = 256
 
 
 def _text_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -104,7 +106,7 @@ def shingle_keys(row: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _indexed(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``id, n`` (set size), two halves of the set's fingerprint, and its keys."""
+    """``id, n`` (set size), two halves of the set's fingerprint, its class counts and its keys."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,12 +117,33 @@ def _indexed(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 keys = [shingle_keys(row, shared.value) for row in sets]
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 sums = np.array([[row.sum(dtype=np.uint64), mixed(row).sum(dtype=np.uint64)] for row in sets], np.uint64).view(np.int64)
+                counts = [np.minimum(np.bincount((row % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES), 255)
+                          .astype(np.uint8).tobytes() for row in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(row) for row in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
+                     pa.array(counts, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["id", "n", "sum_1", "sum_2", "keys"])
+                    ["id", "n", "sum_1", "sum_2", "counts", "keys"])
 
-    return texts.mapInArrow(index, "id long, n long, sum_1 long, sum_2 long, keys array<long>")
+    return texts.mapInArrow(index, "id long, n long, sum_1 long, sum_2 long, counts binary, keys array<long>")
+
+
+def _plausible(pairs: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that can reach the threshold by their class counts.
+
+    Sets differ in at least as many shingles as their counts do, and similar sets differ in few.
+    """
+    def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16) for k in (3, 4))
+            apart = np.abs(left - right).sum(1, dtype=np.int64)
+            keep = apart * (100 + THRESHOLD) <= (100 - THRESHOLD) * batch.column(2).to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    left, right = (indexed.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("counts").alias(f"counts_{k}")) for k in "ab")
+    joined = pairs.join(left, "a").join(right, "b")
+    return (joined.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "counts_a", "counts_b")
+            .mapInArrow(rule_out, "a long, b long").distinct())
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,7 +192,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     compared = saved(texts.join(ids, "id"), "compared-texts")
     stars = (shared.filter("id <> lead").groupBy("id", "lead").agg(F.count(F.lit(1)).alias("keys"))
              .groupBy("id").agg(F.max_by("lead", F.struct("keys", "lead")).alias("b")).withColumnRenamed("id", "a"))
-    links = saved(_linked(stars, compared).union(copies), "first-links")
+    links = saved(_linked(_plausible(stars, indexed), compared).union(copies), "first-links")
     groups = connected_components(links)
 
     placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -180,7 +203,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = (one.join(other, "key").filter("group_a <> group_b and id_a < id_b")
             .filter(100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b"))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    links = links.union(saved(_linked(near, compared), "more-links"))
+    links = links.union(saved(_linked(_plausible(near, indexed), compared), "more-links"))
     groups = connected_components(links)
     return (indexed.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
