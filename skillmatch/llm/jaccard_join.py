@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_package
 from .components import connected_components
-from .storage import saved
+from .storage import Scratch, saved
 from .texts import Powers, mixed, shingle_sets, text_chunks
 
 # Similarity in hundredths.
@@ -176,34 +176,38 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts; rows with a null id are in no group.
     """
     ship_package()
+    scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    indexed = saved(_indexed(texts, frequent_shingles(texts)), "shingle-keys")
+    indexed = scratch.saved(_indexed(texts, frequent_shingles(texts)), "shingle-keys")
     sets = indexed.filter("n > 0 and id is not null").select("id", "n", "sum_1", "sum_2")
-    equal = saved(sets.groupBy("n", "sum_1", "sum_2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
+    equal = scratch.saved(sets.groupBy("n", "sum_1", "sum_2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
     copies = sets.join(equal.filter("copies > 1"), ["n", "sum_1", "sum_2"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
 
     entries = indexed.filter("id is not null").select("id", F.explode("keys").alias("key"))
     leads = entries.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead < last")
-    shared = saved(entries.join(leads.select("key", "lead"), "key")
+    shared = scratch.saved(entries.join(leads.select("key", "lead"), "key")
                    .join(equal.select(F.col("first").alias("id"), "n"), "id"), "shared-keys")
 
     ids = shared.select("id").distinct()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    compared = saved(texts.join(ids, "id"), "compared-texts")
+    compared = scratch.saved(texts.join(ids, "id"), "compared-texts")
     stars = (shared.filter("id <> lead").groupBy("id", "lead").agg(F.count(F.lit(1)).alias("keys"))
              .groupBy("id").agg(F.max_by("lead", F.struct("keys", "lead")).alias("b")).withColumnRenamed("id", "a"))
-    links = saved(_linked(_plausible(stars, indexed), compared).union(copies), "first-links")
+    links = scratch.saved(_linked(_plausible(stars, indexed), compared).union(copies), "first-links")
     groups = connected_components(links)
 
     placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("key", "id", "n", F.coalesce("component", "id").alias("group")))
     split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    open_rows = saved(placed.join(split.select("key"), "key"), "open-keys")
+    open_rows = scratch.saved(placed.join(split.select("key"), "key"), "open-keys")
     one, other = (open_rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group")]) for side in "ab")
     near = (one.join(other, "key").filter("group_a <> group_b and id_a < id_b")
             .filter(100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b"))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    links = links.union(saved(_linked(_plausible(near, indexed), compared), "more-links"))
+    links = links.union(scratch.saved(_linked(_plausible(near, indexed), compared), "more-links"))
     groups = connected_components(links)
-    return (indexed.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
+    placed = (indexed.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
+    placed = saved(placed, "similar-groups")
+    scratch.clear()
+    return placed

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the cluster's shared checkpoint folder and read it back."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession).saved(df, name)
+
+
+class Scratch:
+    """Written tables that a job needs only until its result is written itself."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.made: list[str] = []
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        path = run_folder(self.spark, name)
+        self.made.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Delete the tables that this object wrote."""
+        while self.made:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.made.pop())
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
