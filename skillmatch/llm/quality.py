@@ -36,7 +36,7 @@ def present_features(texts: pa.Array) -> Iterator[np.ndarray]:
             found = np.concatenate([pairs[a:max(a, b - 1)], threes[a:max(a, b - 2)]])
             places = np.arange(len(found), dtype=np.int32)
             last[found] = places
-            yield found[last[found] == places]
+            yield found[last[found] == places].astype(np.int32)
 
 
 def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
