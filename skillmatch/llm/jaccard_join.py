@@ -7,9 +7,10 @@ many texts together, so the prefix is extended and pairs of frequent shingles be
 ``g`` more shingles in the prefix, similar texts share at least ``g + 1`` there, so that two of
 these fall into the same of ``g`` hash classes. Only pairs within a class are needed.
 
-Texts with a common key are compared with the key's smallest text first. Texts that this leaves
-in different groups are then compared with each other wherever they share a key, so no link
-between groups is lost while a group of many copies costs one comparison a copy.
+Texts with a common key are compared with the key's smallest text first and, where many stay
+apart, with the text that has the fewest shingles of its own. Texts that this leaves in different
+groups are then compared with each other wherever they share a key and hold enough shingles that
+others hold too, so no link between groups is lost while a copy costs one or two comparisons.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ MIN_FREQUENCY = 32
 COUNTED_TOGETHER = 4_000_000
 # Ids up to which a list of documents is broadcast; longer lists are joined by shuffling.
 BROADCAST_IDS = 2_000_000
+# Keys with more texts than this have the shingles counted that only one of their texts holds.
+BUSY_KEY = 64
 # Hash classes in which a set's shingles are counted, to rule out pairs without reading texts.
 CLASSES = 256
 
@@ -146,6 +149,26 @@ def _plausible(pairs: DataFrame, indexed: DataFrame) -> DataFrame:
             .mapInArrow(rule_out, "a long, b long").distinct())
 
 
+def _unshared(texts: DataFrame) -> DataFrame:
+    """``id, own``: how many shingles of each text no other of ``texts`` holds.
+
+    Ids that stand for several rows are left out.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1000):
+                part = batch.slice(i, 1000)
+                sets = list(_text_sets(part.column(1)))
+                ids = np.repeat(part.column(0).to_numpy(), [len(row) for row in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+    single = (texts.select("id", "text").mapInArrow(shingles, "id long, shingle long")
+              .groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).filter("n = 1")
+              .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+    once = texts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n = 1")
+    return once.join(single, "id", "left").select("id", F.coalesce("own", F.lit(0)).alias("own"))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose texts reach the threshold."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +190,20 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
+def _best_leads(rows: DataFrame) -> DataFrame:
+    """``a, b``: each text with the one that leads most of its keys."""
+    return (rows.filter("id <> lead").groupBy("id", "lead").agg(F.count(F.lit(1)).alias("keys"))
+            .groupBy("id").agg(F.max_by("lead", F.struct("keys", "lead")).alias("b")).withColumnRenamed("id", "a"))
+
+
+def _open_keys(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of keys whose texts are in several groups, with their ``group``."""
+    placed = (rows.join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("group", F.coalesce("component", "id")).drop("component"))
+    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    return placed.join(split.select("key"), "key")
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_shingles, component_id`` for every row of ``docs``.
 
@@ -191,18 +228,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ids = shared.select("id").distinct()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     compared = scratch.saved(texts.join(ids, "id"), "compared-texts")
-    stars = (shared.filter("id <> lead").groupBy("id", "lead").agg(F.count(F.lit(1)).alias("keys"))
-             .groupBy("id").agg(F.max_by("lead", F.struct("keys", "lead")).alias("b")).withColumnRenamed("id", "a"))
-    links = scratch.saved(_linked(_plausible(stars, indexed), compared).union(copies), "first-links")
-    groups = connected_components(links)
-
-    placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "id", "n", F.coalesce("component", "id").alias("group")))
-    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    open_rows = scratch.saved(placed.join(split.select("key"), "key"), "open-keys")
-    one, other = (open_rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group")]) for side in "ab")
+    links = scratch.saved(_linked(_plausible(_best_leads(shared), indexed), compared).union(copies), "first-links")
+    open_rows = scratch.saved(_open_keys(shared.select("key", "id", "n"), connected_components(links)), "open-keys")
+
+    # Where many texts are still apart, the one closest to what they have in common leads next.
+    busy = open_rows.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > BUSY_KEY)
+    own = _unshared(compared.join(open_rows.join(busy, "key").select("id").distinct(), "id"))
+    bounded = scratch.saved(open_rows.drop("group").join(own, "id", "left"), "bounded-keys")
+    centres = bounded.join(busy, "key").groupBy("key").agg(F.min(F.struct("own", "id")).alias("least")).select("key", F.col("least.id").alias("lead"))
+    links = links.union(scratch.saved(_linked(_plausible(_best_leads(bounded.join(centres, "key")), indexed), compared), "centre-links"))
+    open_rows = scratch.saved(_open_keys(bounded, connected_components(links)), "still-open-keys")
+
+    one, other = (open_rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group", "own")]) for side in "ab")
+    # Only shingles that other texts hold too can be common to a pair.
+    most = F.least(F.col("n_a") - F.coalesce("own_a", F.lit(0)), F.col("n_b") - F.coalesce("own_b", F.lit(0)))
+    bounded = F.col("own_a").isNotNull() & F.col("own_b").isNotNull()
     near = (one.join(other, "key").filter("group_a <> group_b and id_a < id_b")
             .filter(100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b"))
+            .filter(~bounded | ((100 + THRESHOLD) * most >= THRESHOLD * (F.col("n_a") + F.col("n_b"))))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     links = links.union(scratch.saved(_linked(_plausible(near, indexed), compared), "more-links"))
     groups = connected_components(links)

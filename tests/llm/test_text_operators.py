@@ -64,8 +64,8 @@ def test_exact_duplicates(docs, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
-def test_similar_groups(docs, nothing):
-    table = [(r[0], shingles(r[1])) for r in rows()]
+def reachable(table: list[tuple]) -> dict:
+    """The smallest id that links reach from each id, comparing all pairs."""
     parent = {i: i for i, _ in table if i is not None}
     changed = True
     while changed:
@@ -75,11 +75,33 @@ def test_similar_groups(docs, nothing):
                 if None not in (i, j) and a and 100 * len(a & b) >= 80 * len(a | b) and parent[i] != parent[j]:
                     parent[i] = parent[j] = min(parent[i], parent[j])
                     changed = True
+    return parent
+
+
+def test_similar_groups(docs, nothing):
+    table = [(r[0], shingles(r[1])) for r in rows()]
+    parent = reachable(table)
     got = sorted((tuple(r) for r in jaccard_join.similar_groups(docs).collect()), key=repr)
     assert got == sorted(((i, len(s), parent.get(i)) for i, s in table), key=repr)
     assert jaccard_join.similar_groups(nothing).count() == 0
 
 
+def test_similar_groups_around_distant_smallest_ids(spark):
+    """Many edits of one text, of which the smallest ids are similar to few others."""
+    draw, base = random.Random(5), prose(77, 80).split()
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for place in draw.sample(range(5, 75, 7), 4 if i < 20 else draw.randint(0, 4)):
+            words[place] = f"edit{place}" if draw.random() < 0.5 else f"own{i}"
+        texts.append((i, " ".join(words)))
+    texts += [(149, prose(78, 40)), (3, None)]
+    parent = reachable([(i, shingles(text)) for i, text in texts])
+    got = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == parent
+    assert 1 < len(set(parent.values())) < 100
+
+
 def test_frequent_shingles_lose_no_link():
     rng = np.random.default_rng(4)
     universe = np.unique(rng.integers(0, 1 << 63, 3000, dtype=np.uint64))
