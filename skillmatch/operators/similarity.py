@@ -118,7 +118,7 @@ def pair_scores(profile_tokens: DataFrame, request_tokens: DataFrame, key: str =
                       F.explode("_ids").alias("tid"))
     q_rows = q.select(key, F.col("_ids").alias("_q_ids"), F.col("_size").alias("_q_size"), "total_tokens",
                       F.explode("_ids").alias("tid"))
-    joined = salted_join(p_rows, q_rows, ["tid"], salt_by=["_id"], big_counts=_hot_counts(dictionary))
+    joined = salted_join(p_rows, q_rows, ["tid"], salt_by=["_id"], small_salt_by=[key], big_counts=_hot_counts(dictionary))
     shared = F.array_intersect("_p_ids", "_q_ids")
     once = joined.filter(shared[0] == F.col("tid")).withColumn("matching_count", F.size(shared))
     return once.select(
@@ -177,7 +177,7 @@ def similarity_join(profile_tokens: DataFrame, request_tokens: DataFrame, key: s
 
     p_rows = p.withColumn("_e", F.explode("_p_pre")).withColumn("tid", F.col("_e.tid")).drop("_e")
     q_rows = q.withColumn("_e", F.explode("_q_pre")).withColumn("tid", F.col("_e.tid")).drop("_e")
-    pairs = salted_join(p_rows, q_rows, ["_cls", "tid"], salt_by=["_id"], hot_on=["tid"],
+    pairs = salted_join(p_rows, q_rows, ["_cls", "tid"], salt_by=["_id"], small_salt_by=[key], hot_on=["tid"],
                         big_counts=_hot_counts(dictionary))
 
     t = F.col(threshold)
@@ -222,7 +222,7 @@ def minhash_pairs(profile_tokens: DataFrame, request_tokens: DataFrame, key: str
                       F.posexplode("_p_sig").alias("_pos", "_h"))
     q_rows = q.select(key, "_qset", "_q_size", "total_tokens", "_q_sig", *request_columns,
                       F.posexplode("_q_sig").alias("_pos", "_h"))
-    pairs = salted_join(p_rows, q_rows, ["_pos", "_h"], salt_by=["_id"])
+    pairs = salted_join(p_rows, q_rows, ["_pos", "_h"], salt_by=["_id"], small_salt_by=[key])
     agree = F.transform(F.arrays_zip("_p_sig", "_q_sig"), lambda z: z.getField("_p_sig") == z.getField("_q_sig"))
     first_agree = F.array_position(agree, True) - 1
     pairs = pairs.filter(first_agree == F.col("_pos"))

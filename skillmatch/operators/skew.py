@@ -72,42 +72,56 @@ def number_rows(df: DataFrame, key: str, seq_col: str = "seq") -> DataFrame:
             .drop("_row", "_sub", "_base"))
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: list[str], salt_by: list[str],
+def hot_key_parts(big_counts: DataFrame, small_counts: DataFrame, on: list[str], hot_rows: int, hot_output: int,
+                  max_hot_keys: int, split_small: bool = True) -> DataFrame:
+    """``on``, ``_a``, ``_b``: into how many parts a hot key's rows are cut on either side of a join.
+
+    ``big_counts`` has ``_n`` and ``small_counts`` has ``_m`` rows per key. Each of the ``_a * _b``
+    meetings of two parts makes about ``hot_output`` rows at most. Part numbers follow the ratio of the
+    sides, which copies the fewest rows.
+    """
+    n, m = F.col("_n"), F.col("_m")
+    load = big_counts.join(small_counts, on).withColumn("_out", n.cast("double") * m)
+    meetings = F.ceil(F.col("_out") / hot_output)
+    even = F.ceil(F.sqrt(meetings * n / m)) if split_small else meetings
+    load = load.withColumn("_a", F.least(n, F.greatest(even, F.ceil(n / hot_rows))))
+    small_parts = F.least(m, F.greatest(F.ceil(meetings / F.col("_a")), F.ceil(m / hot_rows))) if split_small else F.lit(1)
+    return (load.filter((n > hot_rows) | (m > hot_rows) | (F.col("_out") > hot_output))
+            .orderBy(F.desc("_out")).limit(max_hot_keys)
+            .select(*on, F.col("_a").cast("int").alias("_a"), small_parts.cast("int").alias("_b")))
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], salt_by: list[str], small_salt_by: list[str] | None = None,
                 hot_on: list[str] | None = None, big_counts: DataFrame | None = None,
-                hot_rows: int = 100_000, hot_output: int = 1_000_000, max_salts: int = 4096,
-                max_hot_keys: int = 10_000, how: str = "inner") -> DataFrame:
+                hot_rows: int = 100_000, hot_output: int = 1_000_000, max_hot_keys: int = 100_000,
+                how: str = "inner") -> DataFrame:
     """Join ``big`` and ``small`` on ``on`` (inner or left), spreading hot keys over tasks.
 
     Hotness is judged on ``hot_on`` (a subset of ``on``, default ``on``): a key is hot when
-    it has more than ``hot_rows`` rows in ``big`` or would produce more than ``hot_output``
-    joined rows. Its ``big`` rows are split into sub-keys by a hash of ``salt_by`` and its
-    ``small`` rows are copied once per sub-key (at most about |big| / |small| sub-keys). ``big_counts`` (``hot_on`` and ``_n``, an
-    upper bound of ``big``'s rows per key) saves a pass over ``big``. The hot-key table only
-    steers the work, never the result, so it keeps the ``max_hot_keys`` hottest keys and is
-    broadcast with that bound.
+    it has more than ``hot_rows`` rows on a side or would produce more than ``hot_output``
+    joined rows. Its rows are cut into parts on both sides, by hashes of ``salt_by`` and
+    ``small_salt_by`` (default: all columns), and every part meets every part of the other side;
+    a left join cuts ``big`` only. ``big_counts`` (``hot_on`` and ``_n``, an upper bound of
+    ``big``'s rows per key) saves a pass over ``big``. The hot-key table only steers the work,
+    never the result, and is broadcast with its bound of ``max_hot_keys``: a key beyond the
+    hottest ones makes less than one ``max_hot_keys``-th of all joined rows.
     """
     hot_on = hot_on or on
     if big_counts is None:
         big_counts = big.groupBy(*hot_on).agg(F.count(F.lit(1)).alias("_n"))
     small_counts = small.groupBy(*hot_on).agg(F.count(F.lit(1)).alias("_m"))
-    load = big_counts.join(small_counts, hot_on).withColumn("_out", F.col("_n") * F.col("_m"))
-    # Each salt copies the key's small-side rows once, so the salts are also capped near
-    # |big| / |small|: the copies never outnumber the big side's own rows for that key.
-    wanted = F.greatest(F.ceil(F.col("_n") / F.lit(hot_rows)), F.ceil(F.col("_out") / F.lit(hot_output)))
-    salts = F.least(wanted, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.col("_m"))))
-    hot = (load.filter((F.col("_n") > hot_rows) | (F.col("_out") > hot_output))
-           .orderBy(F.desc("_out")).limit(max_hot_keys)
-           .select(*hot_on, F.least(salts, F.lit(max_salts)).cast("int").alias("_salts")))
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot_key_parts(big_counts, small_counts, hot_on, hot_rows, hot_output, max_hot_keys, how == "inner"))
+    a, b = F.coalesce("_a", F.lit(1)), F.coalesce("_b", F.lit(1))
+    part = lambda columns, parts: F.pmod(F.xxhash64(*columns), parts)
     # Hash-partitioning the big side on the join key and salt is the distribution a
     # sort-merge join needs anyway, and it keeps the big side spread over many tasks
     # when the small side is broadcast instead.
     big_s = (big.join(hot, hot_on, "left")
-             .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                         .otherwise(F.pmod(F.xxhash64(*salt_by), F.col("_salts")).cast("int")))
-             .drop("_salts")
-             .repartition(*on, "_salt"))
+             .withColumn("_part", F.explode(F.sequence(F.lit(0), b - 1)))
+             .withColumn("_salt", part(salt_by, a) * b + F.col("_part"))
+             .drop("_a", "_b", "_part").repartition(*on, "_salt"))
     small_s = (small.join(hot, hot_on, "left")
-               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-               .drop("_salts"))
+               .withColumn("_part", F.explode(F.sequence(F.lit(0), a - 1)))
+               .withColumn("_salt", F.col("_part") * b + part(small_salt_by or small.columns, b))
+               .drop("_a", "_b", "_part"))
     return big_s.join(small_s, on + ["_salt"], how).drop("_salt")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from skillmatch.operators.skew import key_offsets, salted_join
+from skillmatch.operators.skew import hot_key_parts, key_offsets, salted_join
 
 
 def test_salted_join_equals_plain_join_when_keys_are_hot(spark):
@@ -22,6 +22,18 @@ def test_salted_join_equals_plain_join_when_keys_are_hot(spark):
         assert got == plain, how
 
 
+def test_hot_keys_are_cut_on_both_sides(spark):
+    sizes = {"both": (50_000, 40_000), "big": (900_000, 2), "small": (3, 800_000), "cold": (10, 10)}
+    big = spark.createDataFrame([(k, n) for k, (n, _) in sizes.items()], "key string, _n long")
+    small = spark.createDataFrame([(k, m) for k, (_, m) in sizes.items()], "key string, _m long")
+    parts = {r["key"]: (r["_a"], r["_b"]) for r in hot_key_parts(big, small, ["key"], 100_000, 1_000_000, 100).collect()}
+    assert set(parts) == {"both", "big", "small"}
+    for key, (a, b) in parts.items():
+        n, m = sizes[key]
+        assert n / a * m / b <= 1_000_000 and n / a <= 100_000 and m / b <= 100_000, key
+    assert min(parts["both"]) > 1
+
+
 def test_key_offsets_are_running_counts(spark):
     ids = [5, 5, 5, 1, 9, 1 << 21, (1 << 21) + 1, -3, -3]
     df = spark.createDataFrame([(i,) for i in ids], "id int")
