@@ -4,13 +4,15 @@ Assignments, access ids and long hexadecimal strings are findings of their own.
 strings, account-like identifiers and service addresses are weak: each is common in clean text.
 They are joined by interval inside a scope (a stretch of text without an empty line, at most
 ``REACH`` characters apart), and reported only where an identifier and a secret meet; an
-address is reported with such a pair.
+address is reported with such a pair. Access ids also count as identifiers in this join, and
+assignments and hexadecimal strings as secrets.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +27,7 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])[A-Z0-9]{16,24}(?![A-Za-z0-9])")
-SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,88}={0,2}(?![A-Za-z0-9+/_=-])")
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,88}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"[a-z][a-z0-9+.]{1,12}://[A-Za-z0-9.-]+(?::[0-9]{1,5})?")
 
 
@@ -53,19 +55,31 @@ def near(left: list[Span], right: list[Span], breaks: list[int]) -> list[tuple[S
     return pairs
 
 
+def apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The spans that overlap none of ``others``."""
+    others = sorted(others)
+    starts, reached = [o[0] for o in others], [-1, *accumulate((o[2] for o in others), max)]
+    return [s for s in spans if reached[bisect_left(starts, s[2])] <= s[0]]
+
+
 def linked_findings(text: str, base: list[Span]) -> list[Span]:
     """Weak parts that complete each other, apart from those that base findings already cover."""
-    secrets = [(m.start(), "secret", m.end()) for m in SECRET.finditer(text) if _random_looking(m[0])]
+    # Each stretch of text is one part: an access id is no secret, and a secret no identifier.
+    identifiers = [s for s in base if s[1] == "access"]
+    secrets = apart([s for s in base if s[1] == "assign"], identifiers)
+    secrets += apart([s for s in base if s[1] == "hex"], identifiers + secrets)
+    weak = [(m.start(), "secret", m.end()) for m in SECRET.finditer(text) if _random_looking(m[0])]
+    secrets = sorted(secrets + apart(weak, base))
     if not secrets:
         return []
     breaks = [m.start() for m in re.finditer(r"\n[ \t]*\n", text)]
-    identifiers = [(m.start(), "identifier", m.end()) for m in IDENTIFIER.finditer(text)]
-    identifiers = sorted(identifiers + [s for s in base if s[1] == "access"])
+    weak = [(m.start(), "identifier", m.end()) for m in IDENTIFIER.finditer(text)]
+    identifiers = sorted(identifiers + apart(weak, secrets))
     pairs = near(identifiers, secrets, breaks) + [(i, s) for s, i in near(secrets, identifiers, breaks)]
     linked = {part for pair in pairs for part in pair}
     endpoints = [(m.start(), "endpoint", m.end()) for m in ENDPOINT.finditer(text)] if linked else []
     linked |= {endpoint for endpoint, _ in near(endpoints, sorted(s for _, s in pairs), breaks)}
-    return [s for s in linked if not any(b[0] < s[2] and s[0] < b[2] for b in base)]
+    return apart(list(linked), base)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -226,6 +226,23 @@ def test_secrets_need_their_counterparts(spark, nothing):
     assert secret_scan.scan_secrets(nothing).count() == 0
 
 
+def test_parts_of_a_credential_in_assignments():
+    """The ids, keys and addresses are made up for the test."""
+    key, secret, account, digits = "AKIA" + "QX7M" * 4, "aB3dE5fG7hJ9kL1mN3pQ5rS7tU9vW1xY3zA5bC7d", "ACCT12345678901234", "0f1e2d3c4b" * 4
+    host = "https://store.example.org"
+
+    def linked(text: str) -> list[tuple[str, str]]:
+        return sorted((kind, text[a:b]) for a, kind, b in secret_scan.linked_findings(text, secret_scan.base_findings(text)))
+
+    for name in ("AWS_SECRET_ACCESS_KEY", "THE_SECRET_ACCESS_KEY_OF_THE_STORE_ACCOUNT"):
+        assert linked(f"AWS_ACCESS_KEY_ID={key}\n{name}={secret}\n") == [("secret", secret)]
+        assert linked(f"{name}={secret}") == []
+    for value in (f'token = "{digits}"', f"password={secret[:12]}", digits):
+        assert linked(f"{account} {value} {host}") == [("endpoint", host), ("identifier", account)]
+        assert linked(f"{value} {host}") == linked(f"{account}\n\n{value}") == []
+    assert linked(f"token={account} {host}") == linked(f"token={key} {host}") == []
+
+
 def test_personal_data(spark, nothing):
     texts = ["write to a.b@c.example or 10.0.0.1, not 10.0.0.256", "é card 4111 1111 1111 1111, +1 (555) 010-4477", "call (555) 010-7788 today",
              "in 2024 there were 1200 of them", None]
