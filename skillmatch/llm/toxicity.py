@@ -23,6 +23,8 @@ GRAMS = (4, 5, 6)
 # Labelled texts used for fitting, at most.
 TRAINING_ROWS = 5000
 THRESHOLD = 0.5
+# Slope and offset of a model that has nothing to learn from.
+UNTRAINED = (0.0, -30.0)
 SEPARATORS = np.ones(256, bool)
 SEPARATORS[48:58] = SEPARATORS[65:91] = SEPARATORS[97:123] = SEPARATORS[128:] = False
 
@@ -134,11 +136,15 @@ def network_slopes(net: dict[str, np.ndarray], inputs: np.ndarray, labels: np.nd
 
 
 class ToxicityModel:
-    """Scores texts: probability that a text's toxicity label is 1."""
+    """Scores texts: probability that a text's toxicity label is 1.
+
+    Without training texts of both labels there is nothing to tell them apart by, and every text
+    scores almost 0, so none is found toxic.
+    """
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, steps: int = 300, seed: int = 3) -> None:
         rng = np.random.default_rng(seed)
-        self.scale, self.net = (0.0, 0.0), initial_network(rng)
+        self.scale, self.net = UNTRAINED, initial_network(rng)
         word_rows, gram_rows = [], []
         for _, data, offsets in text_chunks(texts):
             words, grams, starts, number, before = word_codes(data, offsets, Powers())
@@ -172,7 +178,7 @@ class ToxicityModel:
                 second[name] += 0.01 * (slope ** 2 - second[name])
                 rise = first[name] / (1 - 0.9 ** step) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-6)
                 self.net[name] = (self.net[name] - 0.02 * rise).astype(np.float32)
-        if len(best):
+        if 0 < labels.sum() < len(labels):
             highest = np.full(len(labels), -np.inf)
             np.maximum.at(highest, owners, window_logits(self.net, windows))
             self.scale = fit_logistic(highest, labels)
@@ -226,6 +232,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:
-    """The rows of ``docs`` that the model does not find toxic, with all their columns."""
+    """The rows of ``docs`` that the model does not find toxic, with all their columns.
+
+    All rows stay when ``labels`` has no usable labels of both kinds for them.
+    """
     model = trained_model(docs, labels, text_col=text_col, **columns)
     return docs.filter(score_column(docs, model, text_col) < THRESHOLD)

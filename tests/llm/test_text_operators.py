@@ -274,3 +274,12 @@ def test_classifiers_on_held_out_rows(spark, nothing, operator, label):
     assert (known.predicted == (known.doc_id % 3 == 0)).mean() > 0.95
     assert operator(nothing, labels).count() == 0
     assert operator(docs, labels.limit(0)).count() == 902
+
+
+def test_nothing_is_toxic_without_usable_labels(spark, docs):
+    held_out = [i for i in range(16) if zlib.crc32(str(i).encode()) % 5 == 0]
+    for known in ([], [(i, None) for i in range(16)], [(i, i % 2) for i in held_out], [(i, i % 2) for i in range(900, 990)],
+                  [(i, 1) for i in range(16)]):
+        labels = spark.createDataFrame(known, "doc_id long, toxic int")
+        assert toxicity.without_toxic(docs, labels).count() == docs.count()
+        assert toxicity.score_toxicity(docs, labels).filter("predicted = 1").count() == 0
