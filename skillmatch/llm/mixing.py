@@ -109,9 +109,14 @@ def draw_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def mixed_documents(docs: DataFrame, seed: int = 17, **columns: str) -> DataFrame:
-    """The mixture itself: ``docs`` repeated as drawn, one partition per shard, shuffled inside it."""
+    """The mixture itself: ``docs`` repeated as drawn, with each copy's ``mix_shard`` and ``mix_place``.
+
+    Places are random numbers: sorted by them, the copies of a shard are shuffled. They are columns,
+    so that the mixture's order outlasts writing the table.
+    """
     drawn = draw_mixture(docs, seed=seed, **columns)
-    key = _draw(F.col(columns.get("id_col", "doc_id")), F.col("_copy"), seed, -2)
     kept = [c for c in docs.columns if c in drawn.columns and not c.startswith("mix_")]
-    return (drawn.select(*kept, F.posexplode("mix_shards").alias("_copy", "_shard"))
-            .repartition(1 << LEVELS, "_shard").sortWithinPartitions("_shard", key).select(*kept))
+    # The text tells apart rows that share an id or have none.
+    place = _draw(F.col(columns.get("id_col", "doc_id")), F.col(columns.get("text_col", "text")), F.col("_copy"), seed, -2)
+    return (drawn.select(*kept, F.posexplode("mix_shards").alias("_copy", "mix_shard"))
+            .select(*kept, "mix_shard", place.alias("mix_place")))

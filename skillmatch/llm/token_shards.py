@@ -3,7 +3,7 @@
 A shard file holds the ids of its documents one after another as raw little-endian unsigned
 integers (two bytes each while the vocabulary allows, else four), then an index:
 
-    payload | document ids | end offsets | key table | header (JSON) | header length | MAGIC
+    payload | document ids | null ids | end offsets | key table | header (JSON) | header length | MAGIC
 
 The key table is a minimal perfect hash over the shard's distinct document ids (levels of bit
 arrays; a key that is alone in its bit of a level is stored there, the others go on to the next
@@ -11,7 +11,9 @@ level). The number of set bits before a key's bit is its slot, which holds a 32-
 of the key and the number of its record. Unknown keys are told by bit or fingerprint and finally
 by the record's own id.
 
-Shards follow ascending document ids, so a key's shard comes from the manifest's id ranges.
+Shards follow ascending document ids unless another order is asked for. The manifest has each
+shard's lowest and highest id, which tell the shards that can hold a key: in id order one, or
+neighbours where rows repeat the key; in another order any number, each asked in constant time.
 Files are written through ``pyarrow.fs``, which must know the shared folder's file system.
 """
 
@@ -146,7 +148,7 @@ class ShardReader:
                 block = at // 64 * 64
                 inside = np.unpackbits(self.parts["bits"][block >> 3:(block >> 3) + 8])[:at - block]
                 slot = int(self.parts["ranks"][block // 64]) + int(inside.sum())
-                record = self.header["nulls"] + int(self.parts["firsts"][self.parts["records"][slot]])
+                record = int(self.parts["firsts"][self.parts["records"][slot]])
                 if self.parts["prints"][slot] != hashed[0] >> np.uint64(32) or self.ids[record] != key:
                     return None
                 return self._payload(int(self.ends[record - 1]) if record else 0, int(self.ends[record]))
@@ -155,7 +157,7 @@ class ShardReader:
 
     def records(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """``(document id, ids before it in the shard, ids)`` of every record."""
-        first = 0
+        first, nulls = 0, set(self.parts["nulls"].tolist())
         while first < len(self.ends):
             base = int(self.ends[first - 1]) if first else 0
             last = max(first + 1, int(np.searchsorted(self.ends, base + READ_IDS, "right")))
@@ -163,17 +165,18 @@ class ShardReader:
             at = base
             for i in range(first, last):
                 end = int(self.ends[i])
-                yield (None if i < self.header["nulls"] else int(self.ids[i])), at, block[at - base:end - base]
+                yield (None if i in nulls else int(self.ids[i])), at, block[at - base:end - base]
                 at = end
             first = last
 
 
 def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every text of ``docs`` into shards under ``folder``, in ascending id order.
+                       id_col: str = "doc_id", text_col: str = "text", order: tuple[str, ...] = ()) -> DataFrame:
+    """Encode every text of ``docs`` into shards under ``folder``, by the columns ``order`` or else by id.
 
     Returns the manifest: one row per shard with its path, id range and counts. Null texts are
-    empty; null ids come first and can only be read in order. Rows repeating an id all stay.
+    empty; null ids can only be read in order, and come first among equals. Rows repeating an id
+    all stay.
     A task writes under its own attempt's name and renames the complete file, so that retried
     and duplicate attempts leave one whole shard.
     """
@@ -181,7 +184,9 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    keys = [f"_order{i}" for i in range(len(order))]
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       *[F.col(c).alias(key) for c, key in zip(order, keys)])
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     files, inner = locate(folder)
     files.create_dir(inner, recursive=True)
@@ -202,28 +207,28 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
         if out is None:
             return
         keys = pa.concat_arrays(ids)
-        nulls, ends = keys.null_count, np.cumsum(np.concatenate(sizes))
+        known = np.flatnonzero(keys.is_valid().to_numpy(zero_copy_only=False))
+        nulls, ends = np.flatnonzero(keys.is_null().to_numpy(zero_copy_only=False)), np.cumsum(np.concatenate(sizes))
         keys = keys.fill_null(0).to_numpy()
-        distinct, firsts = np.unique(keys[nulls:], return_index=True)
+        distinct, firsts = np.unique(keys[known], return_index=True)
         at, parts = int(ends[-1]) * encoder.width, []
-        for part, values in {"ids": keys.astype("<i8"), "ends": ends.astype("<i8"), "firsts": firsts.astype("<u4"),
-                             **build_key_table(distinct)}.items():
+        for part, values in {"ids": keys.astype("<i8"), "nulls": nulls.astype("<u4"), "ends": ends.astype("<i8"),
+                             "firsts": known[firsts].astype("<u4"), **build_key_table(distinct)}.items():
             out.write(np.ascontiguousarray(values))
             parts.append((part, values.dtype.str, at, values.nbytes))
             at += values.nbytes
-        header = json.dumps({"width": encoder.width, "nulls": nulls, "parts": parts}).encode()
+        header = json.dumps({"width": encoder.width, "parts": parts}).encode()
         out.write(header + len(header).to_bytes(8, "little") + MAGIC)
         out.close()
         target.move(attempt, final)
-        known = len(keys) > nulls
         yield pa.RecordBatch.from_pydict({
             "shard": pa.array([context.partitionId()], pa.int32()), "path": [name],
-            "first_id": pa.array([int(keys[nulls]) if known else None], pa.int64()),
-            "last_id": pa.array([int(keys[-1]) if known else None], pa.int64()),
+            "first_id": pa.array([int(distinct[0]) if len(distinct) else None], pa.int64()),
+            "last_id": pa.array([int(distinct[-1]) if len(distinct) else None], pa.int64()),
             "documents": [len(keys)], "ids": [int(ends[-1])]})
 
-    ordered = (rows.repartitionByRange(1 + chars // SHARD_CHARS, "id").sortWithinPartitions("id", "text"))
-    return saved(ordered.mapInArrow(write, MANIFEST), "token-manifest")
+    ordered = rows.repartitionByRange(1 + chars // SHARD_CHARS, *(keys or ["id"])).sortWithinPartitions(*keys, "id", "text")
+    return saved(ordered.select("id", "text").mapInArrow(write, MANIFEST), "token-manifest")
 
 
 def read_token_shards(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -248,7 +253,7 @@ def read_token_shards(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
             .mapInArrow(read, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long"))
 
 
-def encoded_documents(docs: DataFrame, tokenizer_path: str, **columns: str) -> DataFrame:
+def encoded_documents(docs: DataFrame, tokenizer_path: str, **columns: str | tuple[str, ...]) -> DataFrame:
     """Write ``docs`` as shards in a new folder under the checkpoint root and read them back."""
     folder = run_folder(docs.sparkSession, "token-shards")
     return read_token_shards(write_token_shards(docs, tokenizer_path, folder, **columns))

@@ -209,6 +209,27 @@ def test_token_shards(docs, nothing, tmp_path):
     assert token_shards.encoded_documents(nothing, path).count() == 0
 
 
+def test_token_shards_keep_the_mixture_order(spark, tmp_path, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(None if i % 40 == 7 else i, prose(i, 30), f"s{i // 200}") for i in range(800)]
+    mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    monkeypatch.setattr(token_shards, "SHARD_CHARS", 40_000)
+    manifest = token_shards.write_token_shards(mixed, path, str(tmp_path / "shards"), order=("mix_shard", "mix_place"))
+    written = [r["doc_id"] for r in token_shards.read_token_shards(manifest).orderBy("start").collect()]
+    assert written == [r["doc_id"] for r in mixed.orderBy("mix_shard", "mix_place").collect()]
+    sources = [i // 200 for i in written if i is not None]
+    assert sum(a != b for a, b in zip(sources, sources[1:])) > len(sources) / 3
+    shards = manifest.collect()
+    assert len(shards) > 2
+    for shard in shards:
+        reader = token_shards.ShardReader(shard["path"])
+        records = [(key, ids.tolist()) for key, _, ids in reader.records() if key is not None]
+        assert all(reader.ids_of(key).tolist() == ids for key, ids in records)
+        assert (shard["first_id"], shard["last_id"]) == (min(records)[0], max(records)[0])
+        assert reader.ids_of(7) is None
+
+
 def test_key_table_is_minimal():
     for n in (0, 1, 2, 1000):
         table = token_shards.build_key_table(np.arange(n) * 7 - 50)
