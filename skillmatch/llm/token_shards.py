@@ -117,7 +117,7 @@ def build_key_table(keys: np.ndarray) -> dict[str, np.ndarray]:
 
 
 class ShardReader:
-    """One shard file: ``ids_of(key)`` in constant time, ``records()`` in order."""
+    """One shard file: ``ids_of(key)`` in constant time, ``records()`` for all documents."""
 
     def __init__(self, path: str) -> None:
         files, inner = locate(path)
@@ -139,35 +139,57 @@ class ShardReader:
         width = self.header["width"]
         return np.frombuffer(self._read(first * width, (last - first) * width), f"<u{width}")
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The record number of each document id, -1 for unknown ones; of rows repeating an id, the first."""
+        hashed, found = mixed(keys.astype(np.int64).astype(np.uint64)), np.full(len(keys), -1)
+        left, start, words = np.arange(len(keys)), 0, self.parts["bits"].view(">u8")
+        for level, size in enumerate(self.parts["levels"].tolist(), 1):
+            at = start + (mixed(hashed[left] + np.uint64(level)) % np.uint64(size)).astype(np.int64)
+            word, inside = words[at // 64].astype(np.uint64), (at % 64).astype(np.uint64)
+            here = (word >> (np.uint64(63) - inside) & np.uint64(1)).astype(bool)
+            before = np.bitwise_count(word >> np.uint64(1) >> (np.uint64(63) - inside))[here]
+            slots, mine = self.parts["ranks"][at[here] // 64] + before, left[here]
+            records = self.parts["firsts"][self.parts["records"][slots]].astype(np.int64)
+            known = (self.parts["prints"][slots] == hashed[mine] >> np.uint64(32)) & (self.ids[records] == keys[mine])
+            found[mine[known]] = records[known]
+            left, start = left[~here], start + size
+        return found
+
     def ids_of(self, key: int) -> np.ndarray | None:
         """The ids of document ``key``, or None; of rows repeating a key, those of the first."""
-        hashed, start = mixed(np.array([key], np.int64).astype(np.uint64)), 0
-        for level, size in enumerate(self.parts["levels"].tolist(), 1):
-            at = start + int(mixed(hashed + np.uint64(level))[0] % np.uint64(size))
-            if self.parts["bits"][at >> 3] >> (7 - (at & 7)) & 1:
-                block = at // 64 * 64
-                inside = np.unpackbits(self.parts["bits"][block >> 3:(block >> 3) + 8])[:at - block]
-                slot = int(self.parts["ranks"][block // 64]) + int(inside.sum())
-                record = int(self.parts["firsts"][self.parts["records"][slot]])
-                if self.parts["prints"][slot] != hashed[0] >> np.uint64(32) or self.ids[record] != key:
-                    return None
-                return self._payload(int(self.ends[record - 1]) if record else 0, int(self.ends[record]))
-            start += size
-        return None
+        record = int(self.find(np.array([key], np.int64))[0])
+        return None if record < 0 else self._payload(int(self.ends[record - 1]) if record else 0, int(self.ends[record]))
+
+    def _stored(self, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """``(ids before it in the shard, ids)`` of the records with these ascending numbers, read in blocks."""
+        starts, ends = np.concatenate([[0], self.ends[:-1]])[numbers], self.ends[numbers]
+        first = 0
+        while first < len(numbers):
+            base = int(starts[first])
+            last = max(first + 1, int(np.searchsorted(ends, base + READ_IDS, "right")))
+            block = self._payload(base, int(ends[last - 1]))
+            for start, end in zip(starts[first:last].tolist(), ends[first:last].tolist()):
+                yield start, block[start - base:end - base]
+            first = last
 
     def records(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
-        """``(document id, ids before it in the shard, ids)`` of every record."""
-        first, nulls = 0, set(self.parts["nulls"].tolist())
-        while first < len(self.ends):
-            base = int(self.ends[first - 1]) if first else 0
-            last = max(first + 1, int(np.searchsorted(self.ends, base + READ_IDS, "right")))
-            block = self._payload(base, int(self.ends[last - 1]))
-            at = base
-            for i in range(first, last):
-                end = int(self.ends[i])
-                yield (None if i in nulls else int(self.ids[i])), at, block[at - base:end - base]
-                at = end
-            first = last
+        """``(document id, ids before it in the shard, ids)`` of every record.
+
+        Each distinct document id is looked up in the key table. Rows that the table can't tell
+        apart, those without an id and later ones of a repeated id, come after, in order.
+        """
+        known = np.ones(len(self.ids), bool)
+        known[self.parts["nulls"]] = False
+        keys = np.unique(self.ids[known])
+        found = self.find(keys)
+        if (found < 0).any():
+            raise ValueError(f"the key table lacks {(found < 0).sum()} of {len(keys)} documents")
+        order = np.argsort(found)
+        for key, (start, ids) in zip(keys[order].tolist(), self._stored(found[order])):
+            yield key, start, ids
+        others = np.setdiff1d(np.arange(len(self.ids)), found)
+        for key, named, (start, ids) in zip(self.ids[others].tolist(), known[others].tolist(), self._stored(others)):
+            yield key if named else None, start, ids
 
 
 def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID,
@@ -175,7 +197,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
     """Encode every text of ``docs`` into shards under ``folder``, by the columns ``order`` or else by id.
 
     Returns the manifest: one row per shard with its path, id range and counts. Null texts are
-    empty; null ids can only be read in order, and come first among equals. Rows repeating an id
+    empty; null ids are not in the key table, and come first among equals. Rows repeating an id
     all stay.
     A task writes under its own attempt's name and renames the complete file, so that retried
     and duplicate attempts leave one whole shard.
@@ -232,7 +254,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
 
 
 def read_token_shards(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Every document of the shards: ``id_col, start, n_tokens, ids_crc32``.
+    """Every document of the shards, found by its id: ``id_col, start, n_tokens, ids_crc32``.
 
     ``start`` counts the ids of all documents before it; the checksum is over the ids as
     little-endian unsigned 32-bit integers.

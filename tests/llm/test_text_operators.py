@@ -230,6 +230,19 @@ def test_token_shards_keep_the_mixture_order(spark, tmp_path, monkeypatch):
         assert reader.ids_of(7) is None
 
 
+def test_documents_are_read_through_the_key_table(spark, tmp_path, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, prose(i, 5)) for i in [*range(-300, 300), 4, 4, None, None]]
+    manifest = token_shards.write_token_shards(spark.createDataFrame(rows, "doc_id long, text string"), path, str(tmp_path / "shards"))
+    reader = token_shards.ShardReader(manifest.first()["path"])
+    records = list(reader.records())
+    assert sorted((r[0] for r in records), key=repr) == sorted((r[0] for r in rows), key=repr)
+    assert sorted(r[1] for r in records) == [0, *np.cumsum([len(r[2]) for r in sorted(records, key=lambda r: r[1])])[:-1]]
+    monkeypatch.setitem(reader.parts, "records", np.roll(reader.parts["records"], 1))
+    with pytest.raises(ValueError, match="key table lacks"):
+        list(reader.records())
+
+
 def test_key_table_is_minimal():
     for n in (0, 1, 2, 1000):
         table = token_shards.build_key_table(np.arange(n) * 7 - 50)
