@@ -1,4 +1,4 @@
-"""The operators applied to the tables of one folder: ``documents``, ``labels``, ``benchmark``.
+"""The operators applied to the tables of one folder: ``documents``, ``labels``, ``benchmark``, ``embeddings``.
 
 Each query takes ``(spark, folder)`` and reads whole tables and whole texts.
 """
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (decontamination, exact_dedup, jaccard_join, mixing, personal_data, quality, repeated_passages, secret_scan,
-               token_shards, toxicity)
+from . import (centroids, decontamination, exact_dedup, jaccard_join, mixing, personal_data, piece_encoding, quality,
+               repeated_passages, secret_scan, token_shards, toxicity)
 
 VOCABULARY = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def exact_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,3 +76,21 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the passages that stand elsewhere too."""
     return repeated_passages.remove_repeated(read_table(spark, base_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and the digest of the text they decode to.
+
+    The model file is read from the folder named by the environment variable TOKENIZER_DIR.
+    """
+    model = piece_encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    encoded = piece_encoding.encode_pieces(read_table(spark, base_dir, "documents"), model)
+    text = piece_encoding.decoded_text(encoded, model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(text, 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest of 16 centroids of each embedding."""
+    return centroids.cluster_vectors(read_table(spark, base_dir, "embeddings"))
