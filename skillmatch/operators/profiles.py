@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.exact_json import int_value, is_json, string_list, text_value, with_json_object
 from ..functions.text import DECIMAL_PATTERN, empty_to_null, is_blank, strip, truncated_int32
 from ..schemas import MESSAGE_VALUE, PROFILE_FIELDS, STORED_COLUMNS
 from .skew import key_offsets, number_rows
@@ -154,46 +155,47 @@ def encode_messages(typed: DataFrame, drop_columns: tuple[str, ...] = (), keep:
 
 # ---------------------------------------------------------------- consuming the topic
 
-def _message_checks(messages: DataFrame) -> DataFrame:
-    """Add the decoded ``_msg`` struct and ``_reason``, null for a usable message.
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add the decoded fields as ``profile`` and ``reason``, which is null for a usable message.
 
-    A usable message costs one scan of its top-level keys (which also validates the JSON
-    and that it is an object) and one typed parse; the extra parses that tell failures
-    apart run only inside the failure branches.
+    Both the decoded and the dropped messages can be taken from the result, so they cost one parse.
     """
     text = F.col("value").cast("string")
-    valid_utf8 = F.is_valid_utf8(text)
-    # An object must also end the text: '{"id": 1} junk' is not valid JSON.
-    ends_object = F.trim(text, F.lit(" \t\r\n")).endswith("}")
-    is_object = F.json_object_keys(text).isNotNull() & ends_object
-    parsed = F.from_json(text, MESSAGE_VALUE)
+    value = F.col("_value")
+    readers = {"int": int_value, "array<string>": string_list, "string": text_value}
+    fields = [readers[f.dataType.simpleString()](value["s" + f.name]).alias(f.name) for f in MESSAGE_VALUE.fields]
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(~valid_utf8, F.lit("bad_utf8"))
-              .when(~is_object, F.when(~F.trim(text, F.lit(" \t\r\n")).startswith("{")
-                                       & F.try_parse_json(text).isNotNull(), F.lit("not_object"))
-                    .otherwise(F.lit("bad_json")))
-              .when(F.col("_msg").getField("id").isNull(),
-                    F.when(F.get_json_object(text, "$.id").isNull(), F.lit("no_id")).otherwise(F.lit("bad_id"))))
-    return (messages.withColumn("_msg", F.when(valid_utf8, parsed))
-            .withColumn("_reason", reason))
+              .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
+              .when(value.isNull(), F.when(is_json(text), F.lit("not_object")).otherwise(F.lit("bad_json")))
+              .when(value["sid"].isNull(), F.lit("no_id"))
+              .when(F.col("profile.id").isNull(), F.lit("bad_id")))
+    return (with_json_object(messages, "_value", F.when(F.is_valid_utf8(text), text), PROFILE_FIELDS)
+            .withColumn("profile", F.struct(*fields)).withColumn("reason", reason).drop("_value"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """The 14 profile fields of each message with a usable 32-bit integer id.
 
-    A field of the wrong type is null on its own; the message is dropped only when
-    the value is null, not UTF-8, not a JSON object, or its id is missing or bad.
+    A field of the wrong type is null on its own; a number in a text field keeps the text it was
+    written with. The message is dropped only when the value is null, not UTF-8, not exactly one
+    JSON object, or its id is missing or bad.
     """
-    checked = _message_checks(messages)
-    return (checked.filter(F.col("_reason").isNull())
-            .select("partition", "offset", *[F.col("_msg").getField(c).alias(c) for c in PROFILE_FIELDS]))
+    return decoded(parse_messages(messages))
+
+
+def decoded(parsed: DataFrame) -> DataFrame:
+    """The fields of the usable messages among parsed ones."""
+    return parsed.filter(F.col("reason").isNull()).select("partition", "offset", "profile.*")
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Messages that decoding drops, copied unchanged, with the first reason that applies."""
-    checked = _message_checks(messages)
-    return (checked.filter(F.col("_reason").isNotNull())
-            .select("partition", "offset", "key", "value", F.col("_reason").alias("reason")))
+    return rejected(parse_messages(messages))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The unusable messages among parsed ones, with their reasons."""
+    return parsed.filter(F.col("reason").isNotNull()).select("partition", "offset", "key", "value", "reason")
 
 
 def _iso_date(c: Column) -> Column:
@@ -307,7 +309,7 @@ __all__ = [
     "drop_null_keys", "drop_personal",
     "type_profile_rows", "profile_row_quarantine", "rows_after", "profiles_after_cursor",
     "publish_batches", "high_water_mark", "encode_messages", "decode_messages",
-    "message_quarantine", "clean_messages", "upsert_profiles", "latest_changes",
+    "parse_messages", "decoded", "rejected", "message_quarantine", "clean_messages", "upsert_profiles", "latest_changes",
     "stale_overwrites", "gpa_value", "serving_profiles", "profiles_without_tokens",
 ]
 

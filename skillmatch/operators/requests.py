@@ -7,18 +7,15 @@ an id column (``request_id`` or ``upload_id``).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.exact_json import number_text, string_list, string_value, with_json_object
 from ..functions.text import clean_items, empty_list, parse_decimal, parse_int32, split_list, strip
-from ..schemas import REQUEST_BODY, REQUEST_FIELDS
-
-# Options that make the JSON reader strict: no single quotes, no NaN or Infinity.
-_STRICT_JSON = {
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+from ..schemas import REQUEST_FIELDS
 
 # Reject reasons, in the order they are checked.
 BAD_JSON = "bad_json"
@@ -26,60 +23,31 @@ NO_INPUT = "no_input"
 NO_TOKENS = "no_tokens"
 
 
-def _json_type(variant: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-
-
-def _wrong_json_types(body: Column) -> Column:
-    """True when major is not a string or a list holds a non-string item.
-
-    Spark's JSON reader turns any value into text for a string field, so the exact JSON
-    types are read from the body parsed as a VARIANT. A body with a repeated key does not
-    parse as a VARIANT and is checked by the reader alone.
-    """
-    v = F.try_parse_json(body)
-    major = _json_type(v, "$.major")
-    lists_ok = [_json_type(v, f"$.{name}") for name in ("skills", "courses")]
-    bad_major = major.isNotNull() & ~major.isin("STRING", "VOID")
-    bad_lists = [t.isNotNull() & ~t.isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID") for t in lists_ok]
-    return F.coalesce(v.isNotNull() & (bad_major | bad_lists[0] | bad_lists[1]), F.lit(False))
+_LISTS, _LIMITS = ("skills", "courses"), ("minGpa", "minSimilarity", "training", "studyingHours")
 
 
 def parse_json_requests(received: DataFrame, id_col: str = "request_id", body_col: str = "body") -> DataFrame:
     """Typed requests from JSON bodies, with ``malformed`` set when a body cannot be used.
 
-    A body must be a JSON object. Lists must be arrays of strings and limits numbers;
-    another type makes the request malformed. Missing lists are empty, a missing major
+    A body must be exactly one JSON object. Lists must be arrays of strings, the major a string and
+    limits numbers; another type makes the request malformed. Missing lists are empty, a missing major
     is '', missing limits are null; ints are truncated toward zero. The last of a
     repeated key counts. A malformed request has all fields null.
     """
-    body = F.col(body_col)
-    parsed = F.from_json(body, REQUEST_BODY, _STRICT_JSON)
-    head = F.trim(body, F.lit(" \t\r\n"))
-    df = received.withColumn("_j", parsed)
     j = F.col("_j")
-    malformed = (j.isNull() | j.getField("_corrupt_record").isNotNull() | ~head.startswith("{") | ~head.endswith("}")
-                 | F.coalesce(F.exists(j.getField("skills"), lambda x: x.isNull()), F.lit(False))
-                 | F.coalesce(F.exists(j.getField("courses"), lambda x: x.isNull()), F.lit(False))
-                 | _wrong_json_types(body))
-    df = df.withColumn("malformed", malformed)
-    ok = ~F.col("malformed")
-
-    def field(c: Column) -> Column:
-        return F.when(ok, c)
-
+    values = {**{name: string_list(j["s" + name]) for name in _LISTS}, "major": string_value(j["smajor"]),
+              **{name: number_text(j["s" + name]).cast("double") for name in _LIMITS}}
+    with_null = [F.exists(F.col("_v")[name], lambda x: x.isNull()) for name in _LISTS]
+    wrong = [j["s" + name].isNotNull() & F.col("_v")[name].isNull() for name in values]
+    malformed = reduce(or_, [F.coalesce(c, F.lit(False)) for c in (*with_null, *wrong)], j.isNull())
+    df = (with_json_object(received, "_j", F.col(body_col), tuple(values))
+          .withColumn("_v", F.struct(*[c.alias(name) for name, c in values.items()]))
+          .withColumn("malformed", malformed))
+    fields = {"skills": F.coalesce("_v.skills", empty_list()), "courses": F.coalesce("_v.courses", empty_list()),
+              "major": F.coalesce("_v.major", F.lit("")), "min_gpa": F.col("_v.minGpa"), "min_similarity": F.col("_v.minSimilarity"),
+              "training": F.col("_v.training").try_cast("int"), "min_studying_hours": F.col("_v.studyingHours").try_cast("int")}
     keep = [c for c in received.columns if c != body_col]
-    return df.select(
-        *keep,
-        field(F.coalesce(j.getField("skills"), empty_list())).alias("skills"),
-        field(F.coalesce(j.getField("courses"), empty_list())).alias("courses"),
-        field(F.coalesce(j.getField("major"), F.lit(""))).alias("major"),
-        field(j.getField("minGpa")).alias("min_gpa"),
-        field(j.getField("minSimilarity")).alias("min_similarity"),
-        field(j.getField("training").try_cast("int")).alias("training"),
-        field(j.getField("studyingHours").try_cast("int")).alias("min_studying_hours"),
-        "malformed",
-    )
+    return df.select(*keep, *[F.when(~F.col("malformed"), c).alias(name) for name, c in fields.items()], "malformed")
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:

@@ -86,18 +86,6 @@ REQUEST_FIELDS = (
     "skills", "courses", "major", "min_gpa", "min_similarity", "training", "min_studying_hours",
 )
 
-# The JSON body of a request as sent by clients.
-REQUEST_BODY = T.StructType([
-    T.StructField("skills", T.ArrayType(T.StringType())),
-    T.StructField("courses", T.ArrayType(T.StringType())),
-    T.StructField("major", T.StringType()),
-    T.StructField("minGpa", T.DoubleType()),
-    T.StructField("minSimilarity", T.DoubleType()),
-    T.StructField("training", T.DoubleType()),
-    T.StructField("studyingHours", T.DoubleType()),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
 UPLOAD_FIELD = T.StructType([
     T.StructField("upload_id", T.LongType()),
     T.StructField("part_no", T.IntegerType()),
