@@ -153,6 +153,29 @@ def encode_messages(typed: DataFrame, drop_columns: tuple[str, ...] = (), keep:
     )
 
 
+def changed_profiles(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Typed rows to publish because the store differs: one per id, with ``change`` 'new' or 'edited'.
+
+    An id's latest rows are those with its greatest ``updated_at``, null counting as lowest. The id is left out
+    when one of them equals its stored row in all stored columns; personal columns don't count. Ids up to 0 are
+    ignored. Rows with equal content are merged before any id comes together in one task, so neither
+    step holds all rows of a much edited id.
+    """
+    content = [c for c in STORED_COLUMNS if c != "_id"]
+    personal = F.struct(*config.PERSONAL_COLUMNS)
+    new = rows_after(typed).select("id", *content, personal.alias("_personal"), F.lit(True).alias("_sent"), F.lit(False).alias("_kept"))
+    old = stored.select(F.col("_id").alias("id"), *content, F.lit(None).cast(new.schema["_personal"].dataType).alias("_personal"),
+                        F.lit(False).alias("_sent"), F.lit(True).alias("_kept"))
+    contents = (new.unionByName(old).groupBy("id", *content)
+                .agg(F.max("_personal").alias("_personal"), F.max("_sent").alias("_sent"), F.max("_kept").alias("_kept")))
+    order = F.struct("_sent", "updated_at", "_kept")
+    latest = contents.groupBy("id").agg(F.max_by(F.struct(*content, "_personal", "_sent", "_kept"), order).alias("_row"),
+                                        F.max("_kept").alias("_known"))
+    return (latest.filter(F.col("_row._sent") & ~F.col("_row._kept"))
+            .select(F.col("id").cast("int").alias("id"), "_row.*", "_row._personal.*", F.when(F.col("_known"), "edited").otherwise("new").alias("change"))
+            .select(*PROFILE_FIELDS, "change"))
+
+
 # ---------------------------------------------------------------- consuming the topic
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -286,8 +309,11 @@ def gpa_value(gpa: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def serving_profiles(stored: DataFrame) -> DataFrame:
-    """Profiles as the matcher reads them: text id, numeric GPA, lists under serving names."""
+def serving_profiles(stored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Profiles as the matcher reads them: text id, numeric GPA, lists under serving names.
+
+    ``keep`` columns are passed through.
+    """
     return stored.select(
         F.col("_id").cast("long").alias("_id"),
         F.col("_id").cast("string").alias("id"),
@@ -295,7 +321,7 @@ def serving_profiles(stored: DataFrame) -> DataFrame:
         gpa_value(F.col("gpa")).alias("gpa_d"),
         F.col("skills").alias("skills_arr"),
         F.col("courses").alias("courses_arr"),
-        "training", "studying_hours",
+        "training", "studying_hours", *keep,
     )
 
 
@@ -308,7 +334,7 @@ def profiles_without_tokens(stored: DataFrame, tokens: DataFrame) -> DataFrame:
 __all__ = [
     "drop_null_keys", "drop_personal",
     "type_profile_rows", "profile_row_quarantine", "rows_after", "profiles_after_cursor",
-    "publish_batches", "high_water_mark", "encode_messages", "decode_messages",
+    "publish_batches", "high_water_mark", "encode_messages", "changed_profiles", "decode_messages",
     "parse_messages", "decoded", "rejected", "message_quarantine", "clean_messages", "upsert_profiles", "latest_changes",
     "stale_overwrites", "gpa_value", "serving_profiles", "profiles_without_tokens",
 ]

@@ -19,7 +19,7 @@ orders by similarity, so every pair under the floor ranks after every pair above
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -208,14 +208,34 @@ def requests_from_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 def match_one(spark: SparkSession, stored: DataFrame, skills=(), courses=(), major: str = "",
               training: int | None = None, min_gpa: float | None = None,
               min_studying_hours: int | None = None, min_similarity: float | None = None,
-              **options) -> DataFrame:
+              k: int = config.CANDIDATES_K, top_n: int = config.TOP_N, min_ratio: float = config.MIN_MATCH_RATIO,
+              default_floor: float = config.DEFAULT_MIN_SIMILARITY) -> DataFrame:
     """The single-request endpoint: the ranked profiles for one request given as parameters.
 
     The request is normalised and validated like any other; an invalid one gives no rows.
+    One scan of the store scores every profile against the request's tokens as constants, and both
+    cuts keep a bounded number of rows in each task, so no profile is shuffled.
     """
     request = requests_from_rows(spark, [dict(request_id=0, skills=skills, courses=courses, major=major,
                                               training=training, min_gpa=min_gpa,
                                               min_studying_hours=min_studying_hours,
                                               min_similarity=min_similarity)])
     valid = req.valid_requests(req.validate_requests(req.normalize_requests(request)))
-    return match(stored, valid, **options).drop("request_id")
+    asked = valid.select("*", tokens.token_list(*[F.col(c) for c in ("skills", "courses", "major", "training")]).alias("tokens")).first()
+    wanted = asked["tokens"] if asked else []
+    distinct = sorted(set(wanted))
+    floor = asked["min_similarity"] if asked and asked["min_similarity"] is not None else default_floor
+    own = tokens.token_list(*[F.col(c) for c in ("skills", "courses", "major", "training")])
+    profiles = stored.filter(F.lit(bool(distinct))).withColumn("tokens", F.array_distinct(own))
+    shared = F.size(F.array_intersect("tokens", F.array(*map(F.lit, distinct)).cast("array<string>")))
+    scored = (profiles.withColumns({"_shared": shared, "_size": F.size("tokens")}).filter("_shared > 0")
+              .select("*", *similarity.score_columns(F.col("_shared"), F.col("_size"), F.lit(len(distinct)), F.lit(max(len(wanted), 1)))))
+    near = scored.filter(F.col("similarity") + F.lit(config.SCORE_EPSILON) >= floor)
+    cut = near.orderBy(F.desc("similarity"), "_id").limit(k)
+    limits = {"min_gpa": F.lit(min_gpa).cast("double"), "min_studying_hours": F.lit(min_studying_hours).cast("int"),
+              "gpa_d": gpa_value(F.col("gpa"))}
+    best = ranking.eligible(cut.withColumns(limits), min_ratio).orderBy(F.desc("final_score"), "_id").limit(top_n)
+    # At most top_n rows are left to number.
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("final_score"), "_id")))
+    scores = ("rank", "similarity", "match_ratio", "final_score")
+    return serving_profiles(ranked, keep=scores).select(*MATCH_OUTPUT)

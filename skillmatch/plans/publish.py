@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import profiles as prof
+from ..operators.skew import number_rows
 from ..sources.messages import Topic, write_messages
 from ..sources.tables import path_exists
 
@@ -57,3 +58,15 @@ def publish_increment(spark: SparkSession, raw_rows: DataFrame, topic: Topic, cu
     new_cursor = int(selected.agg(F.max("id")).first()[0] or cursor)
     save_cursor(spark, cursor_dir, new_cursor)
     return messages.select("id", "key", "value", F.lit(new_cursor).cast("int").alias("new_cursor"))
+
+
+def publish_changes(typed: DataFrame, stored: DataFrame, topic: Topic) -> DataFrame:
+    """Publish every profile whose latest typed row differs from the store; returns ``id, change, key, value``.
+
+    Unlike the cursor, this also finds edits of ids published before. The cursor is neither used nor moved. Once
+    the messages are ingested, the same call publishes nothing.
+    """
+    changed = number_rows(prof.changed_profiles(typed, stored), "id", "seq")
+    messages = prof.encode_messages(changed, keep=("change", "seq"))
+    write_messages(messages, topic, position_column="seq")
+    return messages.select("id", "change", "key", "value")

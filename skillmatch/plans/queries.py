@@ -12,6 +12,8 @@ lazy DataFrame; nothing is collected. Tables used:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from .. import config
 from ..functions.hashing import with_feature_slots
 from ..operators import extraction, profiles as prof, requests as req, results, similarity, tokens
 from ..operators.ranking import nearest_by_descending_floors
-from ..session import checkpoint_root
+from ..session import checkpoint_root, run_folder
 from ..sources.documents import extract_text
+from ..sources.messages import Topic
 from ..sources.tables import read_table
 from . import matching
+from .publish import publish_changes
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -85,6 +89,12 @@ def encode_profile_messages(spark: SparkSession, base: str, cursor: int = 0) ->
     return prof.encode_messages(prof.rows_after(typed_rows(spark, base), cursor))
 
 
+def publish_changed_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Messages for every profile whose latest CSV row differs from the store, published to a new topic folder."""
+    topic = Topic.folder(os.path.join(run_folder(spark, "publish-changes"), "topic"))
+    return publish_changes(typed_rows(spark, base), stored(spark, base), topic)
+
+
 # ---------------------------------------------------------------- topic and store
 
 def decode_profile_messages(spark: SparkSession, base: str) -> DataFrame:

@@ -64,6 +64,21 @@ def test_invalid_single_request_gives_nothing(spark):
     assert matching.match_one(spark, stored, skills=["  "], courses=[]).count() == 0
 
 
+def test_single_requests_equal_the_batch_in_one_scan(spark):
+    stored, valid = _random_world(spark, 5)
+    rows = valid.collect()
+    assert len(rows) > 8
+    for k in (500, 4):
+        expected = {}
+        for r in matching.match(stored, valid, k=k, default_floor=0.2).collect():
+            expected.setdefault(r["request_id"], set()).add(str(tuple(r)[1:]))
+        for r in rows:
+            one = matching.match_one(spark, stored, k=k, default_floor=0.2, **{c: r[c] for c in valid.columns if c != "request_id"})
+            assert {str(tuple(x)) for x in one.collect()} == expected.get(r["request_id"], set())
+    plan = matching.match_one(spark, stored, skills=["c1"])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "TakeOrderedAndProject" in plan and plan.count("Scan") == 1
+
+
 def _random_world(spark, seed):
     rng = random.Random(seed)
     vocab = [f"skill {i}" for i in range(12)] + ["Common", " common ", "COMMON\tSkill"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skillmatch import config
 from skillmatch.operators import profiles as prof
 from skillmatch.plans.publish import publish_increment, read_cursor
-from skillmatch.schemas import RAW_PROFILE, STORED_PROFILE
+from skillmatch.schemas import RAW_PROFILE, STORED_PROFILE, TYPED_PROFILE
 from skillmatch.sources.csv_files import read_profile_csv, write_profile_csv
 from skillmatch.sources.messages import Topic, read_messages_batch
 
@@ -93,6 +93,26 @@ def test_published_edits_reach_the_store(spark, tmp_path):
     assert sorted(r.offset for r in read_messages_batch(spark, topic).collect()) == [0, 1, 2, 3]
 
 
+def test_changed_profiles(spark):
+    """Only ids whose latest row differs from the store are published; all values are made up."""
+    import datetime as dt
+
+    day = lambda n: dt.date(2025, 1, n)
+    typed = lambda i, name, date, skills=None, gender=None: {"id": i, "full_name": name, "updated_at": date, "skills": skills, "gender": gender}
+    rows = [typed(1, "same", day(1)), typed(1, "older", None), typed(2, "edited", day(2)), typed(2, "stored", day(1)), typed(3, "new", None),
+            typed(4, "a", day(3)), typed(4, "b", day(3)), typed(5, "x", None, ["a", None], "f"), typed(6, "x", None, ["a"]), typed(0, "no", None),
+            typed(8, "Case", None)] + [typed(7, f"version {n}", day(1 + n % 28)) for n in range(28)]
+    stored = [(1, "same", day(1), None), (2, "stored", day(1), None), (4, "b", day(3), None), (5, "x", None, ["a", None]), (6, "x", None, ["a", None]),
+              (7, "version 27", day(28), None), (8, "case", None, None), (99, "only stored", None, None)]
+    table = spark.createDataFrame([tuple(r.get(f.name) for f in TYPED_PROFILE.fields) for r in rows], TYPED_PROFILE).repartition(3)
+    kept = spark.createDataFrame([tuple(dict(zip(("_id", "full_name", "updated_at", "skills"), r)).get(f.name) for f in STORED_PROFILE.fields)
+                                  for r in stored], STORED_PROFILE)
+    got = {(r["id"], r["change"], r["full_name"]) for r in prof.changed_profiles(table, kept).collect()}
+    assert got == {(2, "edited", "edited"), (3, "new", "new"), (6, "edited", "x"), (8, "edited", "Case")}
+    assert prof.changed_profiles(table.limit(0), kept).count() == 0
+    assert prof.changed_profiles(table, kept.limit(0)).count() == 8
+
+
 def test_csv_keeps_outer_blanks_and_finds_columns_by_name(spark, tmp_path):
     cols = RAW_PROFILE.fieldNames()
     raw = spark.createDataFrame([tuple({"id": " 7 ", "full_name": "  A\t", "email": "a@example.org "}.get(c) for c in cols)], RAW_PROFILE)
@@ -108,7 +128,7 @@ def test_uncommitted_changes_are_not_read(spark, tmp_path):
 
     store = FolderStore(spark, str(tmp_path / "store"))
     (tmp_path / "store" / "changes" / "batch_id=0" / "_temporary").mkdir(parents=True)
-    assert store.version() == () and store.read_current().count() == 0
+    assert store.version().newer == () and store.read_current().count() == 0
 
 
 def test_strict_numbers_and_lists(spark):
