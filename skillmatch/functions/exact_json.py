@@ -29,6 +29,14 @@ def _marked(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _STRINGS, '"s$1"'), _NUMBERS, '$1"n$2"')
 
 
+def with_evaluated(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute and used by many others.
+
+    Exploding a list of one keeps Spark from copying the expression into every one that uses it.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def with_json_object(df: DataFrame, name: str, text: Column, fields: tuple[str, ...]) -> DataFrame:
     """Add column ``name``: the marked ``fields`` of a text that is exactly one JSON object, else null.
 
@@ -36,9 +44,7 @@ def with_json_object(df: DataFrame, name: str, text: Column, fields: tuple[str,
     """
     members = T.StructType([T.StructField(field, T.StringType()) for field in (*("s" + f for f in fields), _END)])
     read = F.from_json(F.concat(F.lit("["), _marked(text), F.lit(f',{{"{_END}":""}}]')), T.ArrayType(members), _STRICT)
-    # Exploding a list of one keeps Spark from parsing again in every expression that uses the result.
-    df = df.select("*", F.explode(F.array(read)).alias(name))
-    found = F.col(name)
+    df, found = with_evaluated(df, name, read), F.col(name)
     return df.withColumn(name, F.when((F.size(found) == 2) & F.element_at(found, 2)[_END].isNotNull(), F.element_at(found, 1)))
 
 

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exact_json import number_text, string_list, string_value, with_json_object
+from ..functions.exact_json import number_text, string_list, string_value, with_evaluated, with_json_object
 from ..functions.text import clean_items, empty_list, parse_decimal, parse_int32, split_list, strip
 from ..schemas import REQUEST_FIELDS
 
@@ -40,14 +40,14 @@ def parse_json_requests(received: DataFrame, id_col: str = "request_id", body_co
     with_null = [F.exists(F.col("_v")[name], lambda x: x.isNull()) for name in _LISTS]
     wrong = [j["s" + name].isNotNull() & F.col("_v")[name].isNull() for name in values]
     malformed = reduce(or_, [F.coalesce(c, F.lit(False)) for c in (*with_null, *wrong)], j.isNull())
-    df = (with_json_object(received, "_j", F.col(body_col), tuple(values))
-          .withColumn("_v", F.struct(*[c.alias(name) for name, c in values.items()]))
-          .withColumn("malformed", malformed))
+    df = with_json_object(received, "_j", F.col(body_col), tuple(values))
+    df = with_evaluated(df, "_v", F.struct(*[c.alias(name) for name, c in values.items()]))
     fields = {"skills": F.coalesce("_v.skills", empty_list()), "courses": F.coalesce("_v.courses", empty_list()),
               "major": F.coalesce("_v.major", F.lit("")), "min_gpa": F.col("_v.minGpa"), "min_similarity": F.col("_v.minSimilarity"),
               "training": F.col("_v.training").try_cast("int"), "min_studying_hours": F.col("_v.studyingHours").try_cast("int")}
     keep = [c for c in received.columns if c != body_col]
-    return df.select(*keep, *[F.when(~F.col("malformed"), c).alias(name) for name, c in fields.items()], "malformed")
+    typed = F.struct(*[F.when(~malformed, c).alias(name) for name, c in fields.items()], malformed.alias("malformed"))
+    return with_evaluated(df, "_typed", typed).select(*keep, "_typed.*")
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ orders by similarity, so every pair under the floor ranks after every pair above
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -54,13 +54,17 @@ def prepare_json_requests(received: DataFrame) -> DataFrame:
     return req.validate_requests(req.normalize_requests(req.parse_json_requests(received)))
 
 
-def _request_groups(valid: DataFrame, key: str, default_floor: float) -> tuple[DataFrame, DataFrame]:
-    """Distinct request contents with a representative key, and the key-to-representative map."""
+def request_content(default_floor: float = config.DEFAULT_MIN_SIMILARITY) -> Column:
+    """All of a valid request that its matches depend on: tokens, ``threshold`` and limits."""
     threshold = F.coalesce(F.col("min_similarity"), F.lit(default_floor))
-    content = F.struct(
+    return F.struct(
         tokens.token_list(F.col("skills"), F.col("courses"), F.col("major"), F.col("training")).alias("tokens"),
         threshold.alias("threshold"), F.col("min_gpa"), F.col("min_studying_hours"))
-    keyed = valid.select(key, content.alias("_content"))
+
+
+def _request_groups(valid: DataFrame, key: str, default_floor: float) -> tuple[DataFrame, DataFrame]:
+    """Distinct request contents with a representative key, and the key-to-representative map."""
+    keyed = valid.select(key, request_content(default_floor).alias("_content"))
     groups = keyed.groupBy("_content").agg(F.min(key).alias("_rep"))
     members = keyed.join(groups, "_content").select(key, "_rep")
     distinct = groups.select(F.col("_rep"), "_content.*")
@@ -118,6 +122,15 @@ def match(stored: DataFrame, valid: DataFrame, key: str = "request_id", method:
     return fanned.select(*cols)
 
 
+def requests_reached(profiles: DataFrame, valid: DataFrame, key: str = "request_id",
+                     default_floor: float = config.DEFAULT_MIN_SIMILARITY) -> DataFrame:
+    """The keys of the valid requests whose similarity floor any of ``profiles`` reaches; ids may repeat."""
+    distinct, members = _request_groups(valid, key, default_floor)
+    rows = profile_features(profiles).select("tokens").distinct().withColumn("_id", F.xxhash64("tokens"))
+    pairs = similarity.similarity_join(rows, distinct, key="_rep")
+    return members.join(pairs.select("_rep").distinct(), "_rep", "left_semi").select(key)
+
+
 def cut_losses(stored: DataFrame, valid: DataFrame, key: str = "request_id",
                k: int = config.CANDIDATES_K, min_ratio: float = config.MIN_MATCH_RATIO,
                default_floor: float = config.DEFAULT_MIN_SIMILARITY) -> DataFrame:

@@ -25,7 +25,7 @@ from ..session import checkpoint_root, run_folder
 from ..sources.documents import extract_text
 from ..sources.messages import Topic
 from ..sources.tables import read_table
-from . import matching
+from . import insights, matching
 from .publish import publish_changes
 
 
@@ -252,6 +252,21 @@ def match_cut_losses(spark: SparkSession, base: str) -> DataFrame:
     return matching.cut_losses(stored(spark, base), valid_requests(spark, base))
 
 
+def match_list_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles that enter or leave the ten best of a request when the topic is applied to the store."""
+    return insights.list_changes(match_top10(spark, base), match_current_profiles(spark, base))
+
+
+def best_requests_for_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """The ten valid requests that suit each stored profile best."""
+    return insights.best_requests(stored(spark, base), valid_requests(spark, base))
+
+
+def token_demand_and_supply(spark: SparkSession, base: str) -> DataFrame:
+    """Requests asking for, and profiles holding, each skill, course, major and training level."""
+    return insights.token_demand(profile_tokens(spark, base), request_tokens(spark, base))
+
+
 def match_responses(spark: SparkSession, base: str) -> DataFrame:
     """Results shaped as the service returns them."""
     return results.responses(match_top10(spark, base))
