@@ -9,6 +9,9 @@ added as findings.
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,11 @@ from .spans import Span, scan_texts
 from .texts import text_chunks, word_spans
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address is a name of these characters, an @ and a domain. Names and numbers are only tried from their
+# first character on, so long runs take time in proportion to their length.
+NAME = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -157,12 +163,30 @@ def decode(scores: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> np.ndarra
     return labels
 
 
+def addresses(text: str) -> list[Span]:
+    """E-mail addresses, leftmost and without overlap."""
+    found: list[Span] = []
+    free, at = 0, text.find("@")
+    while at >= 0:
+        name = text[free:at]
+        size = len(name) - len(name.rstrip(NAME))
+        domain = DOMAIN.match(text, at + 1) if size else None
+        if domain:
+            found.append((at - size, "email", domain.end()))
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+    return found
+
+
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0") or "0"
+    return len(digits) <= 3 and int(digits) <= 255
+
+
 def base_findings(text: str) -> list[Span]:
     """Data of regular form, leftmost and without overlap within a kind."""
-    found: list[Span] = []
-    if "@" in text:
-        found += [(m.start(), "email", m.end()) for m in EMAIL.finditer(text)]
-    found += [(m.start(), "ip", m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found = addresses(text)
+    found += [(m.start(), "ip", m.end()) for m in IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     found += [(m.start(), "card", m.end()) for m in CARD.finditer(text) if _is_card(m[0])]
     if "+" in text:
         found += [(m.start(), "phone", m.end()) for m in PHONE.finditer(text) if 9 <= sum(map(str.isdigit, m[0])) <= 15]
@@ -188,18 +212,27 @@ def labelled_spans(texts: list[str], tables: np.ndarray, moves: np.ndarray) -> l
         previous = np.concatenate([[OUTSIDE], np.where(edge, OUTSIDE, shapes[:-1])])
         following = np.concatenate([np.where(edge, OUTSIDE, shapes[1:]), [OUTSIDE]])
         labels = decode(emissions(shapes, previous, following, tables), rows, moves)
+        characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
         marked = np.flatnonzero(labels)
         cuts = np.flatnonzero((np.diff(marked) > 1) | (np.diff(labels[marked]) != 0) | (np.diff(rows[marked]) > 0)) + 1
         for run in np.split(marked, cuts) if len(marked) else []:
             row, a, b = rows[run[0]], starts[run[0]], ends[run[-1]]
             part = data[a:b].tobytes().decode()
-            start = len(data[offsets[row]:a].tobytes().decode()) + len(part) - len(part.lstrip(".,;:"))
+            start = int(characters[a] - characters[offsets[row]]) + len(part) - len(part.lstrip(".,;:"))
             part = part.strip(".,;:")
             if 7 <= sum(c in "0123456789" for c in part) <= 19:
                 found[first + row].append((start, LABELS[labels[run[0]]], start + len(part)))
     return found
 
 
+def apart(added: list[Span], base: list[Span]) -> list[Span]:
+    """The added spans that touch no base span."""
+    ordered = sorted((start, end) for start, _, end in base)
+    starts, reach = [start for start, _ in ordered], list(accumulate((end for _, end in ordered), max))
+    # Of the base spans that start before an added one's end, the farthest reaching tells.
+    return [s for s in added if not (i := bisect_left(starts, s[2])) or reach[i - 1] <= s[0]]
+
+
 def scan_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_email, n_ip, n_card, n_phone, base_sha256, spans`` for every row of ``docs``.
 
@@ -211,8 +244,7 @@ def scan_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def scanner():
         def scan(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
             base = [base_findings(text) for text in texts]
-            return [(b, [s for s in added if not any(x[0] < s[2] and s[0] < x[2] for x in b)])
-                    for b, added in zip(base, labelled_spans(texts, *field))]
+            return [(b, apart(added, b)) for b, added in zip(base, labelled_spans(texts, *field))]
         return scan
 
     return scan_texts(docs, scanner, KINDS, KINDS, id_col, text_col)

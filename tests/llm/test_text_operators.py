@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -287,6 +288,31 @@ def test_personal_data(spark, nothing):
     assert personal_data.scan_personal_data(nothing).count() == 0
 
 
+def test_personal_data_patterns_equal_plain_ones():
+    """On odd texts, the fixed patterns find what searching for them from every character finds."""
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
+    r = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(r.choices(["a", "b", "@", ".", ".", "-", "_", " ", "é", "1", "25", "0", "300", "+"], k=r.randrange(25)))
+        plain = [(m.start(), "email", m.end()) for m in re.finditer(email, text)]
+        plain += [(m.start(), "ip", m.end()) for m in re.finditer(ip, text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s for s in personal_data.base_findings(text) if s[1] in ("email", "ip")] == plain
+        spans = lambda: [(a, "ip", a + r.randrange(1, 5)) for a in r.choices(range(30), k=r.randrange(5))]
+        added, base = spans(), spans()
+        assert personal_data.apart(added, base) == [s for s in added if not any(x[0] < s[2] and s[0] < x[2] for x in base)]
+
+
+def test_personal_data_in_very_long_runs(spark):
+    line = "é 1.2.3.4 is up and we call (555) 010-7788 today "
+    texts = ["0" * 5000 + ".1.1.1", "7" * 1_000_000, "a@" + "b" * 1_000_000, "@" * 300_000, line * 20_000]
+    started = time.monotonic()
+    got = personal_data.scan_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_ip for r in got] == [1, 0, 0, 0, 20_000] and got[4].spans.count("phone") == 20_000
+    last = 19_999 * len(line) + line.index("(")
+    assert got[4].spans.endswith(f"phone:{last}:{last + 14}")
+    assert time.monotonic() - started < 60
+
+
 def test_most_likely_labels():
     rng = np.random.default_rng(2)
     for _ in range(30):
