@@ -7,10 +7,15 @@ many texts together, so the prefix is extended and pairs of frequent shingles be
 ``g`` more shingles in the prefix, similar texts share at least ``g + 1`` there, so that two of
 these fall into the same of ``g`` hash classes. Only pairs within a class are needed.
 
-Texts with a common key are compared with the key's smallest text first and, where many stay
-apart, with the text that has the fewest shingles of its own. Texts that this leaves in different
-groups are then compared with each other wherever they share a key and hold enough shingles that
-others hold too, so no link between groups is lost while a copy costs one or two comparisons.
+Texts with a common key are compared with the key's smallest text first. Where few texts of a key
+stay in different groups, they are compared with each other. Where many do, the key gets a centre
+and each text is described by its difference to it, the shingles that only one of the two holds.
+With ``d`` as the size of a text's difference and ``n`` as its number of shingles, its reach is
+``180 d - 20 n``, and two texts link exactly when 360 times the shingles common to their differences
+makes up the sum of their reaches. So all texts whose reach is at most the opposite of the lowest
+one link with the text that has it, and further links need common parts of two differences. A
+prefix search finds these like it finds similar texts. Edits that texts have for themselves are
+then no candidates, however many copies of a text there are.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_package
@@ -35,8 +40,11 @@ MIN_FREQUENCY = 32
 COUNTED_TOGETHER = 4_000_000
 # Ids up to which a list of documents is broadcast; longer lists are joined by shuffling.
 BROADCAST_IDS = 2_000_000
-# Keys with more texts than this have the shingles counted that only one of their texts holds.
+# Keys with more texts than this have them compared by their differences to a centre.
 BUSY_KEY = 64
+# Lower edges of the classes of reach, in quarters of the reach of a text without common shingles to spare:
+# -4 is the centre's own, and a text that shares nothing with it lies around 68.
+REACH_EDGES = np.array([-4, -3, -2, -1, 0, 1, 2, 3, 4, 5, 6, 8, 10, 14, 20, 32, 48])
 # Hash classes in which a set's shingles are counted, to rule out pairs without reading texts.
 CLASSES = 256
 
@@ -81,14 +89,19 @@ def prefix_length(size: int) -> int:
     return size - -(-THRESHOLD * size // 100) + 1
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the ascending ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def shingle_keys(row: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The keys of a set: rare shingles of its prefix, and pairs of frequent ones if it has any."""
     size = len(row)
     if not size:
         return row
-    often = np.zeros(size, bool)
-    if len(frequent):
-        often = frequent[np.minimum(np.searchsorted(frequent, row), len(frequent) - 1)] == row
+    often = _among(row, frequent)
     rare, common, prefix = row[~often], row[often], prefix_length(size)
     if len(rare) >= prefix or size == 1:
         return row if size == 1 else rare[:prefix]
@@ -149,24 +162,62 @@ def _plausible(pairs: DataFrame, indexed: DataFrame) -> DataFrame:
             .mapInArrow(rule_out, "a long, b long").distinct())
 
 
-def _unshared(texts: DataFrame) -> DataFrame:
-    """``id, own``: how many shingles of each text no other of ``texts`` holds.
+def difference_keys(row: np.ndarray, centre: np.ndarray, frequent: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The size of a set's difference to ``centre``, its keys, and each key's place in the difference.
 
-    Ids that stand for several rows are left out.
+    Two sets that link only by common parts of their differences share a key. Shingles that the centre
+    lacks come first, since most of them are in few sets. How many count depends on the other set's reach,
+    so there are keys for each class of it.
+    """
+    apart = np.setxor1d(row, centre, assume_unique=True)
+    late = _among(apart, centre).astype(np.int8) + _among(apart, frequent)
+    apart = apart[np.argsort(late, kind="stable")]
+    reach = (100 + THRESHOLD) * len(apart) - (100 - THRESHOLD) * len(row)
+    edges = REACH_EDGES * ((100 - THRESHOLD) * len(centre)) // 4
+    own = int(np.searchsorted(edges, reach, "right")) - 1
+    name = centre.sum(dtype=np.uint64, keepdims=True)
+    keys, places = [row[:0]], [np.empty(0, np.int32)]
+    for other, low in enumerate(edges.tolist()):
+        if other + 1 < len(edges) and reach + int(edges[other + 1]) <= 0:
+            continue
+        common = max(1, -(-(reach + low) // (2 * (100 + THRESHOLD))))
+        part = apart[:max(0, len(apart) - common + 1)]
+        pair = min(own, other) * len(edges) + max(own, other) + 1
+        keys.append(mixed(part + mixed(name + np.uint64(pair))))
+        places.append(np.arange(len(part), dtype=np.int32))
+    return len(apart), np.concatenate(keys), np.concatenate(places)
+
+
+def _differences(members: DataFrame, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``id, centre, n, apart, keys, places`` for the rows ``id, centre`` of ``members``.
+
+    ``apart`` is the size of the difference between the text and its centre's.
     """
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, middle = None, None
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
-                sets = list(_text_sets(part.column(1)))
-                ids = np.repeat(part.column(0).to_numpy(), [len(row) for row in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                sizes, found = [], []
+                for row, centre, text in zip(_text_sets(part.column(2)), part.column(1).to_pylist(), part.column(3)):
+                    if known != centre:
+                        known, middle = centre, next(_text_sets(pa.array([text.as_py()], pa.large_string())))
+                    sizes.append(len(row))
+                    found.append(difference_keys(row, middle, shared.value))
+                ends = pa.array(np.concatenate([[0], np.cumsum([len(keys) for _, keys, _ in found])]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array([apart for apart, _, _ in found], pa.int64()),
+                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate([keys for _, keys, _ in found]).view(np.int64))),
+                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate([places for _, _, places in found])))],
+                    ["id", "centre", "n", "apart", "keys", "places"])
 
-    single = (texts.select("id", "text").mapInArrow(shingles, "id long, shingle long")
-              .groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).filter("n = 1")
-              .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
-    once = texts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n = 1")
-    return once.join(single, "id", "left").select("id", F.coalesce("own", F.lit(0)).alias("own"))
+    # A repeated id stands for several texts; any one of them can be the centre.
+    centres = (texts.join(members.select(F.col("centre").alias("id")).distinct(), "id")
+               .groupBy(F.col("id").alias("centre")).agg(F.min("text").alias("centre_text")))
+    joined = members.join(texts, "id").join(centres, "centre").select("id", "centre", "text", "centre_text")
+    return joined.mapInArrow(describe, "id long, centre long, n long, apart long, keys array<long>, places array<int>")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -197,11 +248,27 @@ def _best_leads(rows: DataFrame) -> DataFrame:
 
 
 def _open_keys(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of keys whose texts are in several groups, with their ``group``."""
+    """The rows of keys whose texts are in several groups, with their ``group``.
+
+    ``main`` is the key's largest group, and ``texts`` counts the rows of all.
+    """
     placed = (rows.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("group", F.coalesce("component", "id")).drop("component"))
-    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    return placed.join(split.select("key"), "key")
+    split = (placed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("rows")).groupBy("key")
+             .agg(F.max_by("group", F.struct("rows", "group")).alias("main"), F.sum("rows").alias("texts"), F.count(F.lit(1)).alias("groups")))
+    return placed.join(split.filter("groups > 1").drop("groups"), "key")
+
+
+def _across(rows: DataFrame, condition: Column) -> DataFrame:
+    """``a, b``: texts of a key in different groups, whose sizes allow a link and which meet ``condition``.
+
+    Texts of a key's largest group are met by those of the other groups only. ``condition`` sees the
+    columns of the two rows with the endings ``_a`` and ``_b``.
+    """
+    one, other = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "key"]) for side in "ab")
+    return (one.filter("group_a <> main_a").join(other, "key").filter("group_a <> group_b and (id_a < id_b or group_b = main_b)")
+            .filter((100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b")) & condition)
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,7 +282,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package()
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    indexed = scratch.saved(_indexed(texts, frequent_shingles(texts)), "shingle-keys")
+    frequent = frequent_shingles(texts)
+    indexed = scratch.saved(_indexed(texts, frequent), "shingle-keys")
     sets = indexed.filter("n > 0 and id is not null").select("id", "n", "sum_1", "sum_2")
     equal = scratch.saved(sets.groupBy("n", "sum_1", "sum_2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
     copies = sets.join(equal.filter("copies > 1"), ["n", "sum_1", "sum_2"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
@@ -231,22 +299,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = scratch.saved(_linked(_plausible(_best_leads(shared), indexed), compared).union(copies), "first-links")
     open_rows = scratch.saved(_open_keys(shared.select("key", "id", "n"), connected_components(links)), "open-keys")
 
-    # Where many texts are still apart, the one closest to what they have in common leads next.
-    busy = open_rows.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > BUSY_KEY)
-    own = _unshared(compared.join(open_rows.join(busy, "key").select("id").distinct(), "id"))
-    bounded = scratch.saved(open_rows.drop("group").join(own, "id", "left"), "bounded-keys")
-    centres = bounded.join(busy, "key").groupBy("key").agg(F.min(F.struct("own", "id")).alias("least")).select("key", F.col("least.id").alias("lead"))
-    links = links.union(scratch.saved(_linked(_plausible(_best_leads(bounded.join(centres, "key")), indexed), compared), "centre-links"))
-    open_rows = scratch.saved(_open_keys(bounded, connected_components(links)), "still-open-keys")
-
-    one, other = (open_rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group", "own")]) for side in "ab")
-    # Only shingles that other texts hold too can be common to a pair.
-    most = F.least(F.col("n_a") - F.coalesce("own_a", F.lit(0)), F.col("n_b") - F.coalesce("own_b", F.lit(0)))
-    bounded = F.col("own_a").isNotNull() & F.col("own_b").isNotNull()
-    near = (one.join(other, "key").filter("group_a <> group_b and id_a < id_b")
-            .filter(100 * F.least("n_a", "n_b") >= THRESHOLD * F.greatest("n_a", "n_b"))
-            .filter(~bounded | ((100 + THRESHOLD) * most >= THRESHOLD * (F.col("n_a") + F.col("n_b"))))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    # The centre of a busy key is the text of its largest group that has the most busy keys: what it holds, many hold.
+    busy = open_rows.filter(F.col("texts") > BUSY_KEY)
+    centres = (busy.groupBy("group", "id").agg(F.count(F.lit(1)).alias("keys"))
+               .groupBy(F.col("group").alias("main")).agg(F.max_by("id", F.struct("keys", "id")).alias("centre")))
+    members = busy.select("id", "main").distinct().join(centres, "main").select("id", "centre")
+    apart = scratch.saved(_differences(members, compared, frequent), "differences").filter("n > 0")
+    apart = apart.withColumn("reach", (100 + THRESHOLD) * F.col("apart") - (100 - THRESHOLD) * F.col("n"))
+    lowest = apart.groupBy("centre").agg(F.min(F.struct("reach", "id")).alias("low"))
+    close = apart.join(lowest, "centre").filter(F.col("reach") + F.col("low.reach") <= 0).select(F.col("id").alias("a"), F.col("low.id").alias("b"))
+    links = links.union(scratch.saved(close, "centre-links"))
+
+    groups = connected_components(links)
+    entries = (apart.select("id", "n", "apart", "reach", F.explode(F.arrays_zip("keys", "places")).alias("entry"))
+               .select("id", "n", "reach", F.col("entry.keys").alias("key"), (F.col("apart") - F.col("entry.places")).alias("left")))
+    # From a common shingle on, two differences have at most the rest of the shorter one in common.
+    enough = 2 * (100 + THRESHOLD) * F.least("left_a", "left_b") >= F.col("reach_a") + F.col("reach_b")
+    few = _open_keys(open_rows.filter(F.col("texts") <= BUSY_KEY).select("key", "id", "n"), groups)
+    near = _across(few, F.lit(True)).union(_across(scratch.saved(_open_keys(entries, groups), "open-differences"), enough)).distinct()
     links = links.union(scratch.saved(_linked(_plausible(near, indexed), compared), "more-links"))
     groups = connected_components(links)
     placed = (indexed.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")

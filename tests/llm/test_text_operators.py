@@ -116,6 +116,25 @@ def test_frequent_shingles_lose_no_link():
                 assert np.intersect1d(jaccard_join.shingle_keys(a, frequent), jaccard_join.shingle_keys(b, frequent)).size
 
 
+def test_differences_to_a_centre_lose_no_link():
+    """Similar sets share a key, or their distances to the centre alone show that they are similar."""
+    rng = np.random.default_rng(6)
+    universe = np.unique(rng.integers(0, 1 << 63, 400, dtype=np.uint64))
+    by_keys = 0
+    for size in (1, 4, 30, 120):
+        centre = universe[:size]
+        for frequent in (universe, universe[::3], universe[:0]):
+            for _ in range(150):
+                family = np.concatenate([rng.permutation(centre)[:size - rng.integers(0, size // 2 + 1)], rng.permutation(universe[size:])[:rng.integers(0, size + 1)]])
+                a, b = (np.sort(rng.permutation(family)[:max(1, len(family) - rng.integers(0, len(family) // 8 + 1))]) for _ in range(2))
+                (far_a, keys_a, _), (far_b, keys_b, _) = (jaccard_join.difference_keys(x, centre, frequent) for x in (a, b))
+                both = len(np.intersect1d(a, b))
+                if 100 * both >= 80 * (len(a) + len(b) - both) and 180 * (far_a + far_b) > 20 * (len(a) + len(b)):
+                    assert np.intersect1d(keys_a, keys_b).size
+                    by_keys += 1
+    assert by_keys > 300
+
+
 def test_repeated_passages(docs, nothing):
     texts = [(r[0], (r[1] or "").encode()) for r in rows()]
     counts = Counter(t[i:i + 200] for _, t in texts for i in range(len(t) - 199))
