@@ -206,9 +206,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decoded(parse_messages(messages))
 
 
-def decoded(parsed: DataFrame) -> DataFrame:
-    """The fields of the usable messages among parsed ones."""
-    return parsed.filter(F.col("reason").isNull()).select("partition", "offset", "profile.*")
+def decoded(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fields of the usable messages among parsed ones, and the messages' ``keep`` columns."""
+    return parsed.filter(F.col("reason").isNull()).select("partition", "offset", *keep, "profile.*")
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
@@ -226,16 +226,19 @@ def _iso_date(c: Column) -> Column:
     return F.when(head != "", F.try_to_date(head, "yyyy-MM-dd"))
 
 
-def clean_messages(decoded: DataFrame) -> DataFrame:
-    """Storable profile changes: personal columns dropped, id renamed to _id, ISO dates parsed."""
-    keep = [c for c in PROFILE_FIELDS if c not in config.PERSONAL_COLUMNS and c != "id"]
+def clean_messages(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Storable profile changes: personal columns dropped, id renamed to _id, ISO dates parsed.
+
+    ``keep`` columns are passed through.
+    """
+    fields = [c for c in PROFILE_FIELDS if c not in config.PERSONAL_COLUMNS and c != "id"]
     cols = []
-    for c in keep:
+    for c in fields:
         col = F.col(c)
         if c in _DATE_COLUMNS:
             col = _iso_date(col)
         cols.append(col.alias(c))
-    return decoded.select("partition", "offset", *cols, F.col("id").alias("_id"))
+    return decoded.select("partition", "offset", *keep, *cols, F.col("id").alias("_id"))
 
 
 # ---------------------------------------------------------------- the profile store
@@ -270,7 +273,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
             .select("_id", "_c.offset", "_c.partition", "_c._p.*"))
 
 
-# Offsets per range when looking up the version a message replaced.
+# Offsets per range when looking up the versions before or after a message.
 OFFSET_RANGE_BITS = 20
 
 
@@ -300,6 +303,31 @@ def stale_overwrites(stored: DataFrame, changes: DataFrame) -> DataFrame:
             .dropDuplicates(["partition", "offset"]))
 
 
+def profile_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of a profile that was the current one for some time, with that time.
+
+    ``changes`` has the ``timestamp`` at which each message became known. A version holds from ``since`` until
+    just before ``until``, when a message with a greater (offset, partition) became known. Messages known
+    only after such a one never held and are left out. Stored rows hold from the start: their ``since``,
+    ``partition`` and ``offset`` are null. ``until`` is null where a version still holds.
+
+    The next time is found inside fixed offset ranges first, and across ranges from one row per range, so
+    an id with many messages is spread over many tasks.
+    """
+    delta = changes.select(F.col("_id").cast("long").alias("_id"), F.col("offset").cast("long"), F.col("partition").cast("int"),
+                           F.col("timestamp").alias("since"), _payload().alias("_p")).dropDuplicates(["_id", "offset", "partition"])
+    base = stored.select(F.col("_id").cast("long").alias("_id"), F.lit(None).cast("long").alias("offset"),
+                         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("timestamp").alias("since"), _payload().alias("_p"))
+    versions = base.unionByName(delta).withColumn("_range", F.coalesce(F.shiftright("offset", OFFSET_RANGE_BITS), F.lit(-1)))
+    after = lambda part, *order: Window.partitionBy(*part).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (versions.groupBy("_id", "_range").agg(F.min("since").alias("_first"))
+              .select("_id", "_range", F.min("_first").over(after(["_id"], "_range")).alias("_next_range")))
+    nearest = F.min("since").over(after(["_id", "_range"], "offset", "partition"))
+    timed = versions.withColumn("_next", nearest).join(ranges, ["_id", "_range"]).withColumn("until", F.least("_next", "_next_range"))
+    held = F.col("since").isNull() | F.col("until").isNull() | (F.col("since") < F.col("until"))
+    return timed.filter(held).select("_id", "partition", "offset", "since", "until", "_p.*")
+
+
 # ---------------------------------------------------------------- serving and tokens
 
 def gpa_value(gpa: Column) -> Column:

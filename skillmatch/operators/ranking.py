@@ -11,7 +11,7 @@ Two cuts, each a ``row_number()`` per request that Spark plans as a window group
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -25,15 +25,21 @@ def top_candidates(pairs: DataFrame, key: str = "request_id", k: int | None = co
     return ranked if k is None else ranked.filter(F.col(rank_col) <= k)
 
 
-def eligible(pairs: DataFrame, min_ratio: float = config.MIN_MATCH_RATIO) -> DataFrame:
-    """Pairs passing the request's GPA and hours minimums and the ratio floor (all inclusive).
+def limits_met(min_ratio: float = config.MIN_MATCH_RATIO) -> dict[str, Column]:
+    """Whether a pair meets the request's GPA and hours minimums and the ratio floor (all inclusive).
 
     A null limit passes everyone; a null profile value fails a given limit.
     """
     gpa_ok = F.col("min_gpa").isNull() | (F.col("gpa_d") >= F.col("min_gpa"))
     hours_ok = F.col("min_studying_hours").isNull() | (F.col("studying_hours") >= F.col("min_studying_hours"))
     ratio_ok = F.col("match_ratio") + F.lit(config.SCORE_EPSILON) >= F.lit(min_ratio)
-    return pairs.filter(F.coalesce(gpa_ok, F.lit(False)) & F.coalesce(hours_ok, F.lit(False)) & ratio_ok)
+    return {"gpa": F.coalesce(gpa_ok, F.lit(False)), "hours": F.coalesce(hours_ok, F.lit(False)), "ratio": ratio_ok}
+
+
+def eligible(pairs: DataFrame, min_ratio: float = config.MIN_MATCH_RATIO) -> DataFrame:
+    """Pairs that meet all of ``limits_met``."""
+    met = limits_met(min_ratio)
+    return pairs.filter(met["gpa"] & met["hours"] & met["ratio"])
 
 
 def top_matches(pairs: DataFrame, key: str = "request_id", top_n: int = config.TOP_N) -> DataFrame:

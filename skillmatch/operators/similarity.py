@@ -194,6 +194,32 @@ def similarity_join(profile_tokens: DataFrame, request_tokens: DataFrame, key: s
     return scored.filter(F.col("similarity") + F.lit(config.SCORE_EPSILON) >= F.col(threshold)).drop(threshold)
 
 
+def overlap_join(profile_tokens: DataFrame, request_tokens: DataFrame, key: str = "request_id", least: str = "least",
+                 profile_columns: tuple[str, ...] = (), request_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Every pair that has at least ``least`` distinct tokens in common, a column of the requests (1 at least).
+
+    A profile with that many of a request's tokens has one of its rarest tokens, all but ``least - 1`` of them.
+    Only these are looked up, so the tokens that most profiles hold rarely take part. Output as in ``similarity_join``.
+    """
+    dictionary = token_dictionary(profile_tokens)
+    p = encode_sets(profile_tokens, "_id", "tokens", dictionary, carry=profile_columns)
+    q = encode_sets(request_tokens.withColumn("total_tokens", F.size("tokens")), key, "tokens", dictionary,
+                    carry=("total_tokens", least, *request_columns))
+    p_rows = p.select("_id", F.col("_ids").alias("_p_ids"), F.col("_size").alias("_p_size"), *profile_columns, F.explode("_ids").alias("tid"))
+    looked_up = F.size("_ids") - F.greatest(F.col(least), F.lit(1)) + 1
+    q_rows = (q.filter(looked_up > 0)
+              .select(key, F.col("_ids").alias("_q_ids"), F.col("_size").alias("_q_size"), "total_tokens", least, *request_columns,
+                      F.transform(F.slice("_ordered", 1, looked_up.cast("int")), lambda e: e["tid"]).alias("_q_pre"))
+              .withColumn("tid", F.explode("_q_pre")))
+    pairs = salted_join(p_rows, q_rows, ["tid"], salt_by=["_id"], small_salt_by=[key], big_counts=_hot_counts(dictionary))
+    i = F.col("matching_count")
+    once = (pairs.filter(F.array_intersect("_q_pre", "_p_ids")[0] == F.col("tid"))
+            .withColumn("matching_count", F.size(F.array_intersect("_p_ids", "_q_ids"))).filter(i >= F.col(least)))
+    return once.select(key, "_id", *profile_columns, *request_columns, i.cast("int").alias("matching_count"),
+                       F.col("total_tokens").cast("int").alias("total_tokens"),
+                       *score_columns(i, F.col("_p_size"), F.col("_q_size"), F.col("total_tokens")))
+
+
 # ---------------------------------------------------------------- min-hash candidates
 
 def minhash_signatures(profile_tokens: DataFrame, num_tables: int = config.NUM_HASH_TABLES,

@@ -38,14 +38,18 @@ MATCH_OUTPUT = ("rank", "id", "full_name", "email", "major", "gpa_d", "skills_ar
                 "training", "studying_hours", "similarity", "match_ratio", "final_score")
 
 
-def profile_features(stored: DataFrame) -> DataFrame:
-    """``_id``, ``tokens``, ``gpa_d`` and ``studying_hours`` of every stored profile, in one pass."""
+def profile_features(stored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``_id``, ``tokens``, ``gpa_d`` and ``studying_hours`` of every stored profile, in one pass.
+
+    ``keep`` columns are passed through.
+    """
     toks = tokens.token_list(F.col("skills"), F.col("courses"), F.col("major"), F.col("training"))
     return stored.select(
         F.col("_id").cast("long").alias("_id"),
         F.array_sort(F.array_distinct(toks)).alias("tokens"),
         gpa_value(F.col("gpa")).alias("gpa_d"),
         F.col("studying_hours"),
+        *keep,
     )
 
 
@@ -62,7 +66,7 @@ def request_content(default_floor: float = config.DEFAULT_MIN_SIMILARITY) -> Col
         threshold.alias("threshold"), F.col("min_gpa"), F.col("min_studying_hours"))
 
 
-def _request_groups(valid: DataFrame, key: str, default_floor: float) -> tuple[DataFrame, DataFrame]:
+def request_groups(valid: DataFrame, key: str, default_floor: float) -> tuple[DataFrame, DataFrame]:
     """Distinct request contents with a representative key, and the key-to-representative map."""
     keyed = valid.select(key, request_content(default_floor).alias("_content"))
     groups = keyed.groupBy("_content").agg(F.min(key).alias("_rep"))
@@ -82,7 +86,7 @@ def match(stored: DataFrame, valid: DataFrame, key: str = "request_id", method:
     final_score); with ``internal`` also ``_id``, ``matching_count`` and ``union_size``.
     """
     profiles = profile_features(stored)
-    distinct, members = _request_groups(valid, key, default_floor)
+    distinct, members = request_groups(valid, key, default_floor)
     carry_p = ("gpa_d", "studying_hours")
     carry_q = ("min_gpa", "min_studying_hours", "threshold")
     if method == EXACT:
@@ -125,7 +129,7 @@ def match(stored: DataFrame, valid: DataFrame, key: str = "request_id", method:
 def requests_reached(profiles: DataFrame, valid: DataFrame, key: str = "request_id",
                      default_floor: float = config.DEFAULT_MIN_SIMILARITY) -> DataFrame:
     """The keys of the valid requests whose similarity floor any of ``profiles`` reaches; ids may repeat."""
-    distinct, members = _request_groups(valid, key, default_floor)
+    distinct, members = request_groups(valid, key, default_floor)
     rows = profile_features(profiles).select("tokens").distinct().withColumn("_id", F.xxhash64("tokens"))
     pairs = similarity.similarity_join(rows, distinct, key="_rep")
     return members.join(pairs.select("_rep").distinct(), "_rep", "left_semi").select(key)
@@ -141,7 +145,7 @@ def cut_losses(stored: DataFrame, valid: DataFrame, key: str = "request_id",
     ``eligible_lost`` eligible pairs ranked after ``k``, which the ranking never sees.
     """
     profiles = profile_features(stored)
-    distinct, members = _request_groups(valid, key, default_floor)
+    distinct, members = request_groups(valid, key, default_floor)
     pairs = similarity.similarity_join(profiles, distinct, key="_rep", threshold="threshold",
                                        profile_columns=("gpa_d", "studying_hours"),
                                        request_columns=("min_gpa", "min_studying_hours"))

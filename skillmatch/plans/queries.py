@@ -262,6 +262,22 @@ def best_requests_for_profiles(spark: SparkSession, base: str) -> DataFrame:
     return insights.best_requests(stored(spark, base), valid_requests(spark, base))
 
 
+def blocking_request_limits(spark: SparkSession, base: str) -> DataFrame:
+    """Per valid request, how many profiles each single limit keeps out."""
+    return insights.blocking_limits(stored(spark, base), valid_requests(spark, base))
+
+
+def replay_past_answers(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best profiles of every valid request, from the profile versions known when it was received."""
+    parsed = prof.parse_messages(read_table(spark, base, "profile_messages"))
+    changes = prof.clean_messages(prof.decoded(parsed, keep=("timestamp",)), keep=("timestamp",))
+    versions = prof.profile_versions(stored(spark, base), changes)
+    # Read twice below, and messages are costly to decode.
+    folder = run_folder(spark, "profile-versions")
+    versions.write.parquet(folder)
+    return insights.answers_on_arrival(spark.read.schema(versions.schema).parquet(folder), valid_requests(spark, base))
+
+
 def token_demand_and_supply(spark: SparkSession, base: str) -> DataFrame:
     """Requests asking for, and profiles holding, each skill, course, major and training level."""
     return insights.token_demand(profile_tokens(spark, base), request_tokens(spark, base))
