@@ -85,9 +85,9 @@ def validate_requests(normalized: DataFrame) -> DataFrame:
     return normalized.withColumn("reject_reason", reject_reason(malformed))
 
 
-def valid_requests(validated: DataFrame, id_col: str = "request_id") -> DataFrame:
-    """Only the requests that can be matched, with the request columns."""
-    return validated.filter(F.col("reject_reason").isNull()).select(id_col, *REQUEST_FIELDS)
+def valid_requests(validated: DataFrame, id_col: str = "request_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Only the requests that can be matched, with the request columns and the ``keep`` columns."""
+    return validated.filter(F.col("reject_reason").isNull()).select(id_col, *REQUEST_FIELDS, *keep)
 
 
 # ---------------------------------------------------------------- form fields

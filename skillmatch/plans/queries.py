@@ -275,7 +275,8 @@ def replay_past_answers(spark: SparkSession, base: str) -> DataFrame:
     # Read twice below, and messages are costly to decode.
     folder = run_folder(spark, "profile-versions")
     versions.write.parquet(folder)
-    return insights.answers_on_arrival(spark.read.schema(versions.schema).parquet(folder), valid_requests(spark, base))
+    received = req.valid_requests(validated_requests(spark, base), keep=("received_at",))
+    return insights.answers_on_arrival(spark.read.schema(versions.schema).parquet(folder), received)
 
 
 def token_demand_and_supply(spark: SparkSession, base: str) -> DataFrame:
