@@ -43,8 +43,8 @@ BROADCAST_IDS = 2_000_000
 # Keys with more texts than this have them compared by their differences to a centre.
 BUSY_KEY = 64
 # Lower edges of the classes of reach, in quarters of the reach of a text without common shingles to spare:
-# -4 is the centre's own, and a text that shares nothing with it lies around 68.
-REACH_EDGES = np.array([-4, -3, -2, -1, 0, 1, 2, 3, 4, 5, 6, 8, 10, 14, 20, 32, 48])
+# -4 is the centre's own, and a text of its size that shares nothing with it has 68. Long texts have far more.
+REACH_EDGES = np.concatenate([np.arange(-4, 8), 8 * 1.25 ** np.arange(80)]).astype(np.int64)
 # Hash classes in which a set's shingles are counted, to rule out pairs without reading texts.
 CLASSES = 256
 
@@ -177,10 +177,11 @@ def difference_keys(row: np.ndarray, centre: np.ndarray, frequent: np.ndarray) -
     own = int(np.searchsorted(edges, reach, "right")) - 1
     name = centre.sum(dtype=np.uint64, keepdims=True)
     keys, places = [row[:0]], [np.empty(0, np.int32)]
-    for other, low in enumerate(edges.tolist()):
-        if other + 1 < len(edges) and reach + int(edges[other + 1]) <= 0:
-            continue
-        common = max(1, -(-(reach + low) // (2 * (100 + THRESHOLD))))
+    # Left out: classes so low that the reaches alone show a link, or that their differences are too small for one.
+    high, larger = edges[1:], (100 - THRESHOLD) * len(row) * 100 // THRESHOLD + 1
+    possible = np.append((reach + high > 0) & (high + 2 * larger >= reach), True)
+    for other in np.flatnonzero(possible).tolist():
+        common = max(1, -(-(reach + int(edges[other])) // (2 * (100 + THRESHOLD))))
         part = apart[:max(0, len(apart) - common + 1)]
         pair = min(own, other) * len(edges) + max(own, other) + 1
         keys.append(mixed(part + mixed(name + np.uint64(pair))))
