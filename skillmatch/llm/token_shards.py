@@ -25,6 +25,7 @@ import sys
 import types
 import zlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,16 @@ MAGIC = b"IDSHARD1"
 END_ID = 2
 # Characters of text per shard, on average.
 SHARD_CHARS = 32 << 20
-# Distinct words whose ids a worker process remembers before it starts afresh.
-CACHED_WORDS = 600_000
+# Pieces whose ids a worker process remembers before it forgets all but the latest ones.
+CACHED_PIECES = 1_000_000
+# How a tokenizer separates the runs that it encodes by themselves.
+SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Latin letters, without the one (U+0130) whose lower case ends with a mark, and ASCII marks.
+LETTERS = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}"
+MARKS = r"!-/:-@\[-`{-~"
+PLAIN = f"^[{LETTERS}{MARKS}0-9]+$"
+PIECE = f"('(?:s|t|re|ve|m|ll|d)|[0-9]|[{MARKS}]+)"
+RUN = f"^(?:{PIECE}|[{LETTERS}]+)$"
 READ_IDS = 4 << 20
 MANIFEST = "shard int, path string, first_id long, last_id long, documents long, ids long"
 
@@ -54,11 +63,39 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else os.path.abspath(path))
 
 
+def _ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ``lengths`` values from each of ``starts`` on, one range after another."""
+    before = np.cumsum(lengths)
+    total = int(before[-1]) if len(before) else 0
+    return values[np.repeat(starts - before + lengths, lengths) + np.arange(total)]
+
+
+class Known:
+    """Ids of pieces of text: the piece at place ``i`` has ``lengths[i]`` ids from ``starts[i]`` on."""
+
+    def __init__(self, width: int) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.starts, self.lengths = np.zeros(0, f"<u{width}"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.ids, self.lengths = np.concatenate([self.ids, ids.astype(self.ids.dtype)]), np.concatenate([self.lengths, lengths])
+
+    def keep(self, pieces: list[str], places: np.ndarray) -> None:
+        """Forget all but these ``pieces``, which are at ``places``."""
+        self.ids, self.lengths = _ranges(self.ids, self.starts[places], self.lengths[places]), self.lengths[places]
+        self.places, self.starts = dict(zip(pieces, range(len(pieces)))), np.cumsum(self.lengths) - self.lengths
+
+
 class WordEncoder:
-    """Encodes texts word by word, so that a word seen before costs a look-up.
+    """Encodes texts piece by piece, so that a piece seen before costs a look-up.
 
-    Only spaces and line feeds separate words here; the tokenizer never joins characters across
-    white space, so the ids equal those of the whole text.
+    Pieces are words between spaces and line feeds; the tokenizer never joins characters across
+    white space, so the ids equal those of the whole text. Where the tokenizer lower-cases and
+    separates letters, digits and marks by ``SPLITS``, words of Latin letters and ASCII are cut
+    there too, since far fewer runs of letters than words are new. Each of these pieces ends with
+    a token that has the end-of-word suffix, so many are encoded as one text.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -66,32 +103,70 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        # Worker processes outlive tasks, so the words live on a module that only this process has.
+        # Worker processes outlive tasks, so the pieces live on a module that only this process has.
         kept = sys.modules.setdefault("_encoded_words", types.ModuleType("_encoded_words"))
-        self.known: dict[str, bytes] = kept.__dict__.setdefault(f"words_{zlib.crc32(tokenizer_json.encode()):08x}", {})
+        self.known: Known = kept.__dict__.setdefault(f"pieces_{zlib.crc32(tokenizer_json.encode()):08x}", Known(self.width))
+        rules = json.loads(tokenizer_json)
+        self.special = [token["content"] for token in rules["added_tokens"]]
+        suffix = rules["model"].get("end_of_word_suffix")
+        splits = json.dumps(SPLITS) in json.dumps(rules["pre_tokenizer"]) and '"Lowercase"' in json.dumps(rules["normalizer"])
+        self.closing = None
+        if suffix and splits:
+            self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _cut(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all words, and the number of pieces per word."""
+        if self.closing is None:
+            return words, np.ones(len(words), np.int64)
+        plain = pc.match_substring_regex(words, PLAIN)
+        for token in self.special:
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        # A line feed separates pieces: no word holds one.
+        cut = pc.replace_substring_regex(pc.utf8_lower(words), PIECE, "\n\\1\n")
+        pieces = pc.split_pattern(pc.if_else(plain, cut, words), "\n")
+        return pieces.flatten(), np.diff(pieces.offsets.to_numpy())
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces and remember their ids."""
+        single = pieces
+        if self.closing is not None:
+            together = pc.match_substring_regex(pa.array(pieces, pa.large_string()), RUN).to_pylist()
+            joined, single = list(compress(pieces, together)), [p for p, also in zip(pieces, together) if not also]
+            texts = [" ".join(joined[i:i + 1000]) for i in range(0, len(joined), 1000)]
+            ids = self._ids(texts)
+            flat = np.concatenate([np.zeros(0, np.int64), *ids])
+            self.known.add(joined, flat, np.diff(np.flatnonzero(self.closing[flat]), prepend=-1))
+        for i in range(0, len(single), 10_000):
+            ids = self._ids(single[i:i + 10_000])
+            self.known.add(single[i:i + 10_000], np.concatenate(ids), np.array([len(found) for found in ids], np.int64))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.int64) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the batch, ``end_id`` after each text, and the number of ids per text."""
         spaced = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
         split = pc.split_pattern(spaced, " ")
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, f"<u{self.width}").tobytes()
-        pieces = [self.known[w] for w in words]
-        buffer = np.frombuffer(b"".join(pieces), f"<u{self.width}")
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.width
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        per_word = lengths[codes]
-        before = np.concatenate([[0], np.cumsum(per_word)])
-        source = np.repeat((np.cumsum(lengths) - lengths)[codes] - before[:-1], per_word) + np.arange(before[-1])
-        bounds = before[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        ids = np.insert(buffer[source], bounds[1:], end_id)
+        pieces, per_word = self._cut(coded.dictionary)
+        pieces = pieces.dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        new = [name for name in names if name not in self.known.places]
+        if new:
+            self._learn(new)
+        places = np.fromiter(map(self.known.places.__getitem__, names), np.int64, len(names))
+        of_piece = places[pieces.indices.to_numpy()]
+        # Ids per word, then per text.
+        lengths = self.known.lengths[of_piece]
+        buffer = _ranges(self.known.ids, self.known.starts[of_piece], lengths)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(per_word)])]
+        codes = coded.indices.to_numpy()
+        per_word = np.diff(ends)[codes]
+        bounds = np.concatenate([[0], np.cumsum(per_word)])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        ids = np.insert(_ranges(buffer, ends[codes], per_word), bounds[1:], end_id)
+        if len(self.known.places) > CACHED_PIECES:
+            self.known.keep(names, places)
         return ids, np.diff(bounds) + 1
 
 
@@ -220,7 +295,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
         attempt = f"{final}.{context.taskAttemptId()}.tmp"
         encoder, ids, sizes, out = WordEncoder(tokenizer.value), [], [], None
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            for part in (batch.slice(i, 3000) for i in range(0, batch.num_rows, 3000)):
                 out = out or target.open_output_stream(attempt)
                 tokens, lengths = encoder.encode(part.column(1), end_id)
                 out.write(tokens)

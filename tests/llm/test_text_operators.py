@@ -14,10 +14,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skillmatch.llm import (decontamination, exact_dedup, jaccard_join, mixing, personal_data, quality, repeated_passages,
                             secret_scan, token_shards, toxicity)
+from skillmatch.llm.queries import VOCABULARY
 
 SCHEMA = "doc_id long, text string, source string, n int, kept string, _id int, _text string, mix_size int"
 WORDS = [a + b for a in "ba ce di fo gu ha".split() for b in "lar men nos pit rux tev".split()]
@@ -229,6 +231,25 @@ def test_token_shards(docs, nothing, tmp_path):
     assert token_shards.encoded_documents(nothing, path).count() == 0
 
 
+def test_odd_texts_get_the_ids_of_whole_text_encoding(monkeypatch):
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        rules = file.read()
+    # Made-up texts of parts that the tokenizer lower-cases, composes, separates or joins in special ways.
+    parts = ["'", "'s", "'S", "'ll", "'RE", "\u017f", "\u212a", "\u0130", "\u00e9", "e\u0301", "=", "\u0338", "<", ".", ",", "\u2019", "5", "12", "\u00bd",
+             "a", "Don", "strong", " ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u4e2d\u6587", "\u3002", "<|endoftext|>", "<|", "|>", "\u039f\u03a3",
+             "\x00", "\u00df", "\u01c5", "\u00d7", "_", "\u00aa", "\u0307", "I", "\\", "-", "]", "^"]
+    chosen = random.Random(5)
+    texts = ["".join(chosen.choices(parts, k=chosen.randint(0, 12))) for _ in range(20_000)]
+    expected = [[*found.ids, 2] for found in Tokenizer.from_str(rules).encode_batch(texts, add_special_tokens=False)]
+    # A small limit, so that known pieces are forgotten between batches.
+    monkeypatch.setattr(token_shards, "CACHED_PIECES", 500)
+    encoder = token_shards.WordEncoder(rules)
+    for first in range(0, len(texts), 4000):
+        ids, lengths = encoder.encode(pa.array(texts[first:first + 4000]), 2)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected[first:first + 4000]
+
+
 def test_token_shards_keep_the_mixture_order(spark, tmp_path, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(None if i % 40 == 7 else i, prose(i, 30), f"s{i // 200}") for i in range(800)]
