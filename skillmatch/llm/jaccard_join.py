@@ -248,16 +248,23 @@ def _best_leads(rows: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.max_by("lead", F.struct("keys", "lead")).alias("b")).withColumnRenamed("id", "a"))
 
 
-def _open_keys(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of keys whose texts are in several groups, with their ``group``.
+def _placed(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the ``group`` of each text; one without links is a group by itself."""
+    return (rows.join(groups.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("group", F.coalesce("component", "id")).drop("component"))
 
-    ``main`` is the key's largest group, and ``texts`` counts the rows of all.
+
+def _open_keys(placed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of keys whose texts are in several groups.
+
+    ``main`` is the key's largest group, and ``texts`` counts the rows of all. Most keys are in one group
+    only, so those are left out first, by a written list that Spark can broadcast where it is short.
     """
-    placed = (rows.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("group", F.coalesce("component", "id")).drop("component"))
-    split = (placed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("rows")).groupBy("key")
-             .agg(F.max_by("group", F.struct("rows", "group")).alias("main"), F.sum("rows").alias("texts"), F.count(F.lit(1)).alias("groups")))
-    return placed.join(split.filter("groups > 1").drop("groups"), "key")
+    several = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("key")
+    rows = scratch.saved(placed.join(scratch.saved(several, "open-keys"), "key"), "open-key-rows")
+    split = (rows.groupBy("key", "group").agg(F.count(F.lit(1)).alias("rows")).groupBy("key")
+             .agg(F.max_by("group", F.struct("rows", "group")).alias("main"), F.sum("rows").alias("texts")))
+    return rows.join(split, "key")
 
 
 def _across(rows: DataFrame, condition: Column) -> DataFrame:
@@ -281,24 +288,26 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts; rows with a null id are in no group.
     """
     ship_package()
-    scratch = Scratch(docs.sparkSession)
+    # What only the first comparison needs goes before the second one.
+    scratch, early = Scratch(docs.sparkSession), Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     frequent = frequent_shingles(texts)
     indexed = scratch.saved(_indexed(texts, frequent), "shingle-keys")
     sets = indexed.filter("n > 0 and id is not null").select("id", "n", "sum_1", "sum_2")
-    equal = scratch.saved(sets.groupBy("n", "sum_1", "sum_2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
+    equal = early.saved(sets.groupBy("n", "sum_1", "sum_2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-sets")
     copies = sets.join(equal.filter("copies > 1"), ["n", "sum_1", "sum_2"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
 
     entries = indexed.filter("id is not null").select("id", F.explode("keys").alias("key"))
     leads = entries.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead < last")
-    shared = scratch.saved(entries.join(leads.select("key", "lead"), "key")
+    shared = early.saved(entries.join(leads.select("key", "lead"), "key")
                    .join(equal.select(F.col("first").alias("id"), "n"), "id"), "shared-keys")
 
     ids = shared.select("id").distinct()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     compared = scratch.saved(texts.join(ids, "id"), "compared-texts")
     links = scratch.saved(_linked(_plausible(_best_leads(shared), indexed), compared).union(copies), "first-links")
-    open_rows = scratch.saved(_open_keys(shared.select("key", "id", "n"), connected_components(links)), "open-keys")
+    open_rows = scratch.saved(_open_keys(_placed(shared.select("key", "id", "n"), connected_components(links)), early), "open-texts")
+    early.clear()
 
     # The centre of a busy key is the text of its largest group that has the most busy keys: what it holds, many hold.
     busy = open_rows.filter(F.col("texts") > BUSY_KEY)
@@ -312,12 +321,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = links.union(scratch.saved(close, "centre-links"))
 
     groups = connected_components(links)
-    entries = (apart.select("id", "n", "apart", "reach", F.explode(F.arrays_zip("keys", "places")).alias("entry"))
-               .select("id", "n", "reach", F.col("entry.keys").alias("key"), (F.col("apart") - F.col("entry.places")).alias("left")))
+    entries = (_placed(apart, groups).select("id", "group", "n", "apart", "reach", F.explode(F.arrays_zip("keys", "places")).alias("entry"))
+               .select("id", "group", "n", "reach", F.col("entry.keys").alias("key"), (F.col("apart") - F.col("entry.places")).alias("left")))
     # From a common shingle on, two differences have at most the rest of the shorter one in common.
     enough = 2 * (100 + THRESHOLD) * F.least("left_a", "left_b") >= F.col("reach_a") + F.col("reach_b")
-    few = _open_keys(open_rows.filter(F.col("texts") <= BUSY_KEY).select("key", "id", "n"), groups)
-    near = _across(few, F.lit(True)).union(_across(scratch.saved(_open_keys(entries, groups), "open-differences"), enough)).distinct()
+    few = _open_keys(_placed(open_rows.filter(F.col("texts") <= BUSY_KEY).select("key", "id", "n"), groups), scratch)
+    near = _across(few, F.lit(True)).union(_across(scratch.saved(_open_keys(entries, scratch), "open-differences"), enough)).distinct()
     links = links.union(scratch.saved(_linked(_plausible(near, indexed), compared), "more-links"))
     groups = connected_components(links)
     placed = (indexed.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
