@@ -186,3 +186,30 @@ def test_cut_losses_count_eligible_profiles_beyond_the_cut(spark):
         n_kept = sum(1 for x in within_cut if x[0] == rid)
         assert (kept, lost) == (n_kept, n_all - n_kept)
     assert set(got) == {r.request_id for r in valid.collect()}
+
+
+@pytest.mark.parametrize("k", [1, 3, 7, 40])
+def test_nearest_profiles_score_equal_sets_once(spark, monkeypatch, k):
+    rng = random.Random(k)
+    kinds = [sorted(rng.sample("abcdefgh", rng.randint(1, 5))) for _ in range(12)]
+    profiles = spark.createDataFrame([(i, rng.choice(kinds)) for i in rng.sample(range(1000), 120)], "_id long, tokens array<string>")
+    requests = spark.createDataFrame([(i, rng.choices("abcdefghx", k=rng.randint(1, 5)), rng.choice([0.0, 0.3, 0.5, 0.7])) for i in range(25)],
+                                     "request_id long, tokens array<string>, threshold double")
+    scored = []
+    join = similarity.similarity_join
+    monkeypatch.setattr(similarity, "similarity_join", lambda sets, *rest, **options: scored.append(sets.count()) or join(sets, *rest, **options))
+    found = matching.nearest_profiles(profiles, requests, key="request_id", k=k)
+    assert scored == [profiles.select("tokens").distinct().count()]
+    floors = {r.request_id: r.threshold for r in requests.collect()}
+    every = {}
+    for r in similarity.pair_scores(profiles, requests).collect():
+        every.setdefault(r.request_id, []).append((-r.similarity, r._id))
+    expected = {(request, i) for request, pairs in every.items() for s, i in sorted(pairs)[:k] if -s + 1e-12 >= floors[request]}
+    assert {(r.request_id, r._id) for r in found.collect()} == expected
+    assert found.count() == len(expected)
+
+
+def test_ids_of_tokens_ascend_with_their_frequency(spark):
+    profiles = spark.createDataFrame([(i, ["often"] + ["rare"] * (i == 3)) for i in range(9)], "_id long, tokens array<string>")
+    ids = {r.token: r.tid for r in similarity.token_dictionary(profiles).collect()}
+    assert ids["rare"] < ids["often"]
