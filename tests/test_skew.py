@@ -22,6 +22,14 @@ def test_salted_join_equals_plain_join_when_keys_are_hot(spark):
         assert got == plain, how
 
 
+def test_tasks_of_a_join_do_not_shrink_with_its_inputs(spark):
+    rows = spark.range(400).selectExpr("id", "id % 20 AS key")
+    other = spark.range(400).selectExpr("id AS oid", "id % 20 AS key")
+    joined = salted_join(rows, other, ["key"], salt_by=["id"])
+    assert joined.count() == 8_000
+    assert joined.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_hot_keys_are_cut_on_both_sides(spark):
     sizes = {"both": (50_000, 40_000), "big": (900_000, 2), "small": (3, 800_000), "cold": (10, 10)}
     big = spark.createDataFrame([(k, n) for k, (n, _) in sizes.items()], "key string, _n long")
