@@ -213,3 +213,13 @@ def test_ids_of_tokens_ascend_with_their_frequency(spark):
     profiles = spark.createDataFrame([(i, ["often"] + ["rare"] * (i == 3)) for i in range(9)], "_id long, tokens array<string>")
     ids = {r.token: r.tid for r in similarity.token_dictionary(profiles).collect()}
     assert ids["rare"] < ids["often"]
+
+
+def test_sets_are_compared_only_where_their_bits_allow_a_match(spark):
+    profiles = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "x", "y"])], "_id long, tokens array<string>")
+    asked = spark.createDataFrame([(7, ["a", "b", "c", "d"], 0.7, 3)], "request_id long, tokens array<string>, threshold double, least int")
+    for join in (similarity.similarity_join, similarity.overlap_join):
+        found = join(profiles, asked)
+        assert [(r["_id"], r["matching_count"]) for r in found.collect()] == [(1, 3)]
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("array_intersect(") == plan.count("THEN array_intersect(") > 0
