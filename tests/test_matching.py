@@ -209,6 +209,31 @@ def test_nearest_profiles_score_equal_sets_once(spark, monkeypatch, k):
     assert found.count() == len(expected)
 
 
+def test_floors_found_in_parts_of_the_profiles_leave_few_pairs_and_all_nearest(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LEAST_PART", 20)
+    monkeypatch.setattr(similarity, "PART_STEP", 3)
+    rng = random.Random(5)
+    profiles = spark.createDataFrame([(i, sorted(rng.sample("abcdefghijkl", rng.randint(1, 7))), rng.randint(1, 3)) for i in range(600)],
+                                     "_id long, tokens array<string>, copies int")
+    requests = spark.createDataFrame([(i, rng.choices("abcdefghijkl", k=rng.randint(1, 7)), rng.choice([0.0, 0.3, 0.7])) for i in range(30)],
+                                     "request_id long, tokens array<string>, threshold double")
+    row = lambda r: (-r.similarity, r._id, r.copies, r.matching_count, r.final_score)
+    every, near = {}, {}
+    for pairs, options in ((every, {}), (near, {"k": 8, "weight": "copies"})):
+        for r in similarity.similarity_join(profiles, requests, profile_columns=("copies",), **options).collect():
+            pairs.setdefault(r.request_id, []).append(row(r))
+    assert set(near) == set(every)
+    for request, pairs in every.items():
+        found, held = sorted(near[request]), 0
+        assert set(found) <= set(pairs)
+        for place, pair in enumerate(sorted(pairs)):
+            if held >= 8:
+                break
+            assert found[place] == pair
+            held += pair[2]
+    assert 3 * sum(map(len, near.values())) < sum(map(len, every.values()))
+
+
 def test_ids_of_tokens_ascend_with_their_frequency(spark):
     profiles = spark.createDataFrame([(i, ["often"] + ["rare"] * (i == 3)) for i in range(9)], "_id long, tokens array<string>")
     ids = {r.token: r.tid for r in similarity.token_dictionary(profiles).collect()}
