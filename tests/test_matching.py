@@ -248,3 +248,19 @@ def test_sets_are_compared_only_where_their_bits_allow_a_match(spark):
         assert [(r["_id"], r["matching_count"]) for r in found.collect()] == [(1, 3)]
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("array_intersect(") == plan.count("THEN array_intersect(") > 0
+
+
+def test_sets_are_shuffled_once_for_the_similarity_join(spark):
+    profiles = spark.createDataFrame([(1, ["a", "b"]), (2, ["b", "c"])], "_id long, tokens array<string>")
+    requests = spark.createDataFrame([(1, ["a", "b"], 0.7)], "request_id long, tokens array<string>, threshold double")
+    plan = similarity.similarity_join(profiles, requests)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "_floor" in line]
+    assert len(exchanges) == 2
+
+
+def test_tokens_and_requests_are_not_computed_again_for_the_result(spark):
+    profiles = _ranking_profiles(spark)
+    near = matching.nearest_profiles(matching.profile_features(profiles),
+                                     matching.request_groups(_request(spark), "request_id", 0.7)[0], key="_rep")
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Scan ExistingRDD" not in plan and "LocalTableScan" not in plan
