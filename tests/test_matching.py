@@ -264,3 +264,9 @@ def test_tokens_and_requests_are_not_computed_again_for_the_result(spark):
                                      matching.request_groups(_request(spark), "request_id", 0.7)[0], key="_rep")
     plan = near._jdf.queryExecution().executedPlan().toString()
     assert "Scan parquet" in plan and "Scan ExistingRDD" not in plan and "LocalTableScan" not in plan
+
+
+def test_uploads_are_read_once(spark, smallest):
+    from skillmatch.plans import queries
+    plan = queries.match_uploads(spark, smallest)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan
