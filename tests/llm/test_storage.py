@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from skillmatch.llm.storage import WRITE_SETTINGS, saved
@@ -21,3 +22,12 @@ def test_shuffle_files_go_when_a_table_is_written(spark):
     assert not files() - before
     assert table.count() == 10
     assert {name: spark.conf.get(name) for name in WRITE_SETTINGS} == settings
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    assert saved(texts.mapInArrow(sizes, "size long"), "sizes").agg(F.max("size")).first()[0] < 8_000_000

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -383,3 +384,14 @@ def test_nothing_is_toxic_without_usable_labels(spark, docs):
         labels = spark.createDataFrame(known, "doc_id long, toxic int")
         assert toxicity.without_toxic(docs, labels).count() == docs.count()
         assert toxicity.score_toxicity(docs, labels).filter("predicted = 1").count() == 0
+
+
+def test_repeated_shingles_are_counted_in_little_memory():
+    values = np.random.default_rng(5).integers(0, 300_000, 1_000_000).astype(np.uint64)
+    every, counts = np.unique(values, return_counts=True)
+    tracemalloc.start()
+    often, found = jaccard_join.repeated(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert often.tolist() == every[counts > 2].tolist() and found.tolist() == counts[counts > 2].tolist()
+    assert peak < 1.5 * values.nbytes
